@@ -13,19 +13,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than the cluster has cores one partition per core.
+
+    Parsing JSON and CSV text is CPU-bound and runs in the scan's stage; a
+    table stored as one row group would otherwise be parsed by one task. A
+    large table has far more splits than cores and is left untouched, so it
+    is never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event log, one text row per line."""
-    return read_event_log_table(spark, table_path(data_dir, "shop_events"))
+    return spread(read_event_log_table(spark, table_path(data_dir, "shop_events")))
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream topic's records."""
-    return read_topic_dump(spark, table_path(data_dir, "topic_messages"))
+    return spread(read_topic_dump(spark, table_path(data_dir, "topic_messages")))
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's export folder as a binary file listing."""
-    return read_export_table(spark, table_path(data_dir, "export_files"))
+    return spread(read_export_table(spark, table_path(data_dir, "export_files")))
 
 
 def sink_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
