@@ -27,6 +27,8 @@ CSV_SUFFIX = ".csv"
 # without commas or quotes.
 FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 LINE_PATTERN = "^" + ",".join(f"({FIELD})" for _ in EXPORT_COLUMNS) + "$"
+# The same field, followed by its separator or the end of the line.
+FIELD_TOKEN = f"({FIELD})(?:,|$)"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
 # Broadcast a list of committed paths only below this many rows.
@@ -106,9 +108,18 @@ def _integer_field(field: Column, type_name: str) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(type_name))
 
 
-def parse_line(line: Column) -> dict[str, Column]:
-    """Typed export columns of one line, plus ``_ok`` telling whether the line is kept."""
-    raw = {name: F.regexp_extract(line, LINE_PATTERN, i + 1) for i, name in enumerate(EXPORT_COLUMNS)}
+def split_fields(line: Column) -> Column:
+    """The line's fields as an array, in one pass of the tokenizer.
+
+    Only meaningful for a line that matches ``LINE_PATTERN``; for such a line
+    the first eight tokens are exactly its eight fields.
+    """
+    return F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
+
+
+def typed_fields(fields: Column, shaped: Column) -> dict[str, Column]:
+    """Typed export columns from the raw fields, plus ``_ok`` telling whether the line is kept."""
+    raw = {name: fields.getItem(i) for i, name in enumerate(EXPORT_COLUMNS)}
     value_text = unquote(raw["total_cart_value"])
     cols = {
         "window_start": parse_export_time(unquote(raw["window_start"])),
@@ -121,7 +132,7 @@ def parse_line(line: Column) -> dict[str, Column]:
         "processed_at": parse_export_time(unquote(raw["processed_at"])),
     }
     ok = (
-        line.rlike(LINE_PATTERN)
+        shaped
         & cols["window_start"].isNotNull()
         & cols["cart_count"].isNotNull()
         & cols["view_count"].isNotNull()
@@ -129,10 +140,15 @@ def parse_line(line: Column) -> dict[str, Column]:
         & cols["processed_at"].isNotNull()
         & ((raw["total_cart_value"] == F.lit("")) | cols["total_cart_value"].isNotNull())
     )
-    cols["_ok"] = ok
+    cols["_ok"] = F.coalesce(ok, F.lit(False))
     return cols
 
 
+def parse_line(line: Column) -> dict[str, Column]:
+    """Typed export columns of one line, plus ``_ok`` telling whether the line is kept."""
+    return typed_fields(split_fields(line), line.rlike(LINE_PATTERN))
+
+
 def _lines(files: DataFrame) -> DataFrame:
     """Data lines of each file: UTF-8 text split at line feeds, header and empty lines dropped."""
     text = F.col("content").cast("string")
@@ -148,9 +164,13 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     Repeats are kept: a line in two files gives two rows. Each file is
     parsed where it is read; there is no shuffle.
     """
-    lines = _lines(files)
-    cols = parse_line(F.col("line"))
-    parsed = lines.select("path", *[c.alias(name) for name, c in cols.items()])
+    tokens = _lines(files).select(
+        "path",
+        F.col("line").rlike(LINE_PATTERN).alias("shaped"),
+        split_fields(F.col("line")).alias("fields"),
+    )
+    cols = typed_fields(F.col("fields"), F.col("shaped"))
+    parsed = tokens.select("path", *[c.alias(name) for name, c in cols.items()])
     return parsed.where(F.col("_ok")).select("path", *EXPORT_COLUMNS)
 
 
