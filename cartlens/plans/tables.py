@@ -13,17 +13,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+def too_few_splits(df: DataFrame) -> bool:
+    """True when a scan has fewer splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give a scan with fewer splits than the cluster has cores one partition per core.
 
     Parsing JSON and CSV text is CPU-bound and runs in the scan's stage; a
     table stored as one row group would otherwise be parsed by one task. A
     large table has far more splits than cores and is left untouched, so it
-    is never shuffled for this.
+    is never shuffled for this. For a stream over a stored table, ``scan`` is
+    the same table read as a batch, which tells how it is split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if too_few_splits(scan if scan is not None else df):
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
