@@ -189,3 +189,23 @@ def scored_report(scored: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataF
         F.count_if(whale).alias("whale_count"),
         _sum0(F.when(whale, value)).alias("whale_value"),
     )
+
+
+def dashboard_tables(
+    rows: DataFrame, *, now: _dt.datetime = REPORT_NOW, spec: ReportSpec = DEFAULT_REPORT
+) -> dict[str, DataFrame]:
+    """Every table the dashboard shows, keyed by name, over the same scored rows.
+
+    Each value is a lazy DataFrame; callers that show several of them may
+    persist ``rows`` first so the export files are read once.
+    """
+    return {
+        "headline": headline_figures(rows, now=now, spec=spec),
+        "segment_counts": segment_counts(rows, spec.segments),
+        "engagement_points": engagement_points(rows),
+        "throughput_by_second": throughput_by_second(rows),
+        "whale_summary": whale_summary(rows, spec.whales),
+        "rank_whales": rank_whales(rows, spec.whales),
+        "hot_carts": hot_carts(rows, spec.segments),
+        "cart_value_histogram": cart_value_histogram(rows, spec.histogram_bins),
+    }

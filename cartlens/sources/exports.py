@@ -197,6 +197,20 @@ def scan_latest_exports(files: DataFrame, n: int = 100) -> DataFrame:
     return parse_export_files(csv_files(files).where(F.col("path").isin(chosen)))
 
 
+def union_exports(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of export row frames aligned by column name; duplicates are kept.
+
+    A frame missing a column (an older export layout) gets nulls for it.
+    Files of one layout are better read as one multi-path scan.
+    """
+    if not frames:
+        raise ValueError("union_exports needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when a bounded count proves it has at most ``max_rows`` rows."""
     small = df.limit(max_rows + 1).count() <= max_rows

@@ -144,3 +144,14 @@ def test_folder_read_through_binary_file_source(spark):
     files = ex.read_export_folder(spark, folder)
     assert ex.scan_latest_exports(files, 2).count() == 2
     assert report_from_files(files).collect()[0].file_count == 3
+
+
+def test_union_and_dashboard_tables(spark):
+    a = ex.scan_exports(files_df(spark, [("/x/a.csv", "\n".join([HEADER, line(1)]))]))
+    b = ex.scan_exports(files_df(spark, [("/x/b.csv", "\n".join([HEADER, line(1)]))])).drop("processed_at")
+    both = ex.union_exports([a, b])
+    assert both.count() == 2
+    assert both.where("processed_at IS NULL").count() == 1
+    tables = report.dashboard_tables(a)
+    assert set(tables) >= {"headline", "segment_counts", "rank_whales", "cart_value_histogram"}
+    assert tables["headline"].collect()[0].abandonment_count == 1
