@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlens.config import DEFAULT_RULES, PRODUCER_KAFKA_OPTIONS, PRODUCER_LIMIT, TOPIC, ScoreRules
 from cartlens.functions.money import price_float
 from cartlens.functions.time import parse_event_time
-from cartlens.operators import audit, scoring, windows
+from cartlens.operators import audit, report, scoring, windows
 from cartlens.operators.ordering import first_by_key
 from cartlens.plans.tables import shop_events
 from cartlens.sources.event_log import encode_messages
@@ -52,6 +52,14 @@ def score_event_log(
     return scoring.score_abandonment(log_events(shop_events(spark, data_dir)), rules=rules, now=now)
 
 
+def event_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures and segment counts from scoring the event log, with no topic in between.
+
+    Set beside the topic's figures, it shows what the topic lost or doubled.
+    """
+    return report.scored_report(score_event_log(spark, data_dir))
+
+
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose time is unusable, recorded instead of lost."""
     return audit.quarantine_log_lines(shop_events(spark, data_dir))

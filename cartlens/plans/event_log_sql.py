@@ -5,6 +5,8 @@ from __future__ import annotations
 from cartlens.config import LOG_FIELDS
 from cartlens.plans.topic_sql import (
     ABANDONED_SELECT,
+    SCORED_CARTS_SQL,
+    SCORED_HEADLINES_SQL,
     SCORED_SELECT,
     event_ts_sql,
     price_float_sql,
@@ -31,3 +33,5 @@ LOG_SCORED_CARTS_SQL = LOG_EVENTS_CTE + window_features_cte() + SCORED_SELECT
 
 BAD_TIME_LINES_SQL = f"""
 SELECT log_line, event_time FROM shop_events WHERE ({event_ts_sql("event_time")}) IS NULL"""
+
+LOG_SCORED_HEADLINES_SQL = SCORED_HEADLINES_SQL.replace(SCORED_CARTS_SQL, LOG_SCORED_CARTS_SQL, 1)

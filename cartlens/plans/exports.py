@@ -77,6 +77,11 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.segment_counts(scan_latest_exports(spark, data_dir))
 
 
+def committed_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment pie over every committed export file: shares that do not move as files age out."""
+    return report.segment_counts(committed_exports(spark, data_dir))
+
+
 def throughput_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.throughput_by_second(scan_latest_exports(spark, data_dir))
 

@@ -130,6 +130,9 @@ agg AS (
 )
 SELECT segment, n, CASE WHEN sum(n) OVER () > 0 THEN n / sum(n) OVER () END AS share, value FROM agg"""
 )
+COMMITTED_SEGMENT_TOTALS_SQL = SEGMENT_TOTALS_SQL.replace(
+    NEWEST_EXPORT_ROWS_SQL, COMMITTED_EXPORT_ROWS_SQL, 1
+)
 ROWS_PER_SECOND_SQL = over_newest(
     "SELECT CAST(second(processed_at) AS INTEGER) AS sec, count(*) AS n FROM r GROUP BY 1"
 )

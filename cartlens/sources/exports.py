@@ -13,7 +13,7 @@ gives no rows, and nothing fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.config import EXPORT_COLUMNS
@@ -31,8 +31,9 @@ LINE_PATTERN = "^" + ",".join(f"({FIELD})" for _ in EXPORT_COLUMNS) + "$"
 FIELD_TOKEN = f"({FIELD})(?:,|$)"
 INTEGER_PATTERN = r"^[+-]?\d+$"
 
-# Broadcast a list of committed paths only below this many rows.
-MAX_BROADCAST_PATHS = 2_000_000
+# Broadcast the commit log's paths only when a bounded count proves at most
+# this many (about 50 MB of path text); beyond it the join shuffles instead.
+MAX_BROADCAST_PATHS = 500_000
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,16 +78,10 @@ def latest_exports(files: DataFrame, n: int = 100) -> DataFrame:
     """
     order = [F.col("modification_time").desc(), F.col("path").asc()]
     top = list_exports(files).orderBy(*order).limit(n)
-    rank = F.row_number().over(_global_order(order))
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.withColumn("rank", rank.cast("int"))
 
 
-def _global_order(order: list[Column]):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 def latest_paths(files: DataFrame, n: int = 100) -> list[str]:
     """Paths of the ``n`` newest files: at most ``n`` short strings reach the driver."""
     return [row.path for row in latest_exports(files, n).select("path").collect()]

@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlens.config import DEFAULT_RULES, DEFAULT_WINDOW, ScoreRules, WindowSpec, Whales
 from cartlens.functions.scoring import is_whale
 from cartlens.operators import scoring, windows
-from cartlens.schemas import ABANDONED, SCORED
 from cartlens.sources.topic import parse_messages
 
 # The scorer's micro-batch interval.
@@ -167,6 +166,3 @@ def start_whale_alerts(
         whale_alerts(records), output, checkpoint, trigger=trigger, available_now=available_now
     )
 
-
-ABANDONED_SCHEMA = ABANDONED
-SCORED_SCHEMA = SCORED

@@ -49,6 +49,8 @@ CASES = [
     (exports.cart_value_histogram, esql.VALUE_BINS_SQL, None),
     (exports.abandonment_report, esql.NEWEST_HEADLINES_SQL, None),
     (exports.committed_report, esql.COMMITTED_HEADLINES_SQL, None),
+    (exports.committed_segment_counts, esql.COMMITTED_SEGMENT_TOTALS_SQL, None),
+    (event_log.event_log_report, lsql.LOG_SCORED_HEADLINES_SQL, None),
 ]
 
 
