@@ -27,17 +27,44 @@ def quarantine_log_lines(log: DataFrame) -> DataFrame:
     return log.where(parse_event_time("event_time").isNull()).select("log_line", "event_time")
 
 
-def redeliveries(records: DataFrame) -> DataFrame:
+# Broadcast the digests of repeated values only below this many (about 20 MB).
+MAX_BROADCAST_DIGESTS = 500_000
+
+
+def redeliveries(records: DataFrame, *, max_broadcast: int = MAX_BROADCAST_DIGESTS) -> DataFrame:
     """Message values held by two or more messages, with the first copy's coordinates.
 
-    Values group by their exact bytes. A value shared by a third of the
-    topic (a heartbeat, say) is still one group: the partial aggregate
-    reduces it to one row per input partition before the shuffle.
+    Values are compared as exact bytes, in two steps so that the topic's
+    payloads are not shuffled to find the few that repeat. First a narrow
+    key (SHA-256 digest and length, 36 bytes a message) is counted; only
+    messages whose key occurs twice or more are candidates. The candidates
+    are then grouped by their exact bytes, so two values that merely share a
+    digest still count apart. The candidate keys are broadcast when a
+    bounded count proves them few, and joined with a shuffle otherwise.
+
+    A value shared by a third of the topic (a heartbeat, say) is one group:
+    both aggregates reduce it per input partition before their shuffle.
     """
+    valued = records.where(F.col("value").isNotNull()).select(
+        "value",
+        "timestamp",
+        "partition",
+        "offset",
+        F.sha2(F.col("value"), 256).alias("digest"),
+        F.length("value").alias("size"),
+    )
+    repeated = (
+        valued.groupBy("digest", "size")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .select("digest", "size")
+    )
+    small = repeated.limit(max_broadcast + 1).count() <= max_broadcast
+    keys = F.broadcast(repeated) if small else repeated
+    candidates = valued.join(keys, ["digest", "size"], "left_semi")
     first = F.min(F.struct("timestamp", "partition", "offset"))
     grouped = (
-        records.where(F.col("value").isNotNull())
-        .groupBy("value")
+        candidates.groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), first.alias("first"))
         .where(F.col("copies") >= 2)
     )

@@ -90,3 +90,33 @@ def test_head_keeps_the_smallest_lines_exactly(spark, sf0001):
     for k in (1, 7, 500, len(all_lines), len(all_lines) + 5):
         got = sorted(r.log_line for r in first_by_key(log, "log_line", k, chunks=5).collect())
         assert got == all_lines[:k]
+
+
+def test_head_uses_a_bounded_candidate_set(spark, sf0001):
+    from cartlens.operators.ordering import candidate_keys, first_by_key
+    from cartlens.plans.tables import shop_events
+
+    log = shop_events(spark, sf0001)
+    n = log.count()
+    assert candidate_keys(log, "log_line", 10, accuracy=100).count() < n
+    all_lines = sorted(r.log_line for r in log.select("log_line").collect())
+    got = sorted(r.log_line for r in first_by_key(log, "log_line", 10).collect())
+    assert got == all_lines[:10]
+
+
+def test_redeliveries_split_values_that_share_a_digest_length(spark):
+    from cartlens.operators.audit import redeliveries
+    from cartlens.schemas import TOPIC_RECORD
+    import datetime as dt
+
+    t = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (None, b"ping", "clickstream", 0, 0, t, 0),
+        (None, b"ping", "clickstream", 1, 0, t - dt.timedelta(seconds=1), 0),
+        (None, b"ping", "clickstream", 0, 1, t, 0),
+        (None, b"pong", "clickstream", 0, 2, t, 0),
+        (None, None, "clickstream", 0, 3, t, 0),
+        (None, None, "clickstream", 0, 4, t, 0),
+    ]
+    out = redeliveries(spark.createDataFrame(rows, TOPIC_RECORD), max_broadcast=0).collect()
+    assert [(r.first_partition, r.first_offset, r.value, r.copies) for r in out] == [(1, 0, "ping", 3)]
