@@ -14,8 +14,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def too_few_splits(df: DataFrame) -> bool:
-    """True when a scan has fewer splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when a scan has fewer splits than the cluster has cores.
+
+    A session that exposes no partition count (Spark Connect) is left as it is.
+    """
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
 
 
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
