@@ -134,3 +134,21 @@ def test_stream_equals_batch_for_closed_windows(spark, sf0001):
     watermark = events.agg(F.max("event_ts")).collect()[0][0] - dt.timedelta(minutes=10)
     batch = topic.detect_abandonment(spark, sf0001).where(F.col("window_end") <= F.lit(watermark))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_scorer_exports_round_trip_through_the_export_parser(spark, sf0001):
+    """The scorer's CSV files, read as an export folder, give back exactly its rows."""
+    from pyspark.sql import functions as F
+
+    from cartlens.schemas import SCORED
+    from cartlens.sources import exports as ex
+
+    base = tempfile.mkdtemp(prefix="cartlens-export-", dir="/tmp")
+    records = stream_topic_dump(spark, sf0001, glob="topic_messages.parquet")
+    jobs.start_scorer(records, f"{base}/exports", f"{base}/ck", available_now=True).awaitTermination()
+    committed = jobs.read_csv_output(spark, f"{base}/exports", SCORED).collect()
+    folder = ex.read_export_folder(spark, f"{base}/exports")
+    files = folder.where(~F.col("path").contains("_spark_metadata"))
+    parsed = ex.scan_exports(files).drop("path").collect()
+    assert len(committed) > 0
+    assert sorted(map(tuple, parsed)) == sorted(map(tuple, committed))
