@@ -25,8 +25,8 @@ def price_float(text: Column | str) -> Column:
     This is how the scorer has always read prices, so ``333.33 + 166.67``
     sums to just under 500.
     """
-    number = F.regexp_extract(_col(text), DECIMAL_PATTERN, 1)
-    return F.when(_col(text).rlike(DECIMAL_PATTERN), number.try_cast("float"))
+    # The cast trims the surrounding white space the pattern allows.
+    return F.when(_col(text).rlike(DECIMAL_PATTERN), _col(text).try_cast("float"))
 
 
 def price_cents(text: Column | str) -> Column:

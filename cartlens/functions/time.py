@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(UTC|Z|[+-]\d{2}:?\d{2})?$"
 )
+# The same split by zone: UTC, Z or none (the common case), or an offset.
+UTC_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(?:UTC|Z)?$"
+OFFSET_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?([+-]\d{2}):?(\d{2})$"
 
 # The export sink's layout: 2024-03-01T10:00:00.000Z, fraction optional.
 EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
@@ -30,16 +33,15 @@ def parse_event_time(text: Column | str) -> Column:
     """Event time text to an instant, or null when it is not a real ISO time.
 
     A missing zone means UTC. Impossible dates such as 30 February, other
-    layouts such as ``MM/DD/YYYY`` and words all give null.
+    layouts such as ``MM/DD/YYYY`` and words all give null. The common form
+    costs one match and one rewrite; the offset form is tried only after it.
     """
     text = _col(text)
-    date = F.regexp_extract(text, EVENT_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, EVENT_TIME_PATTERN, 2)
-    zone = F.regexp_extract(text, EVENT_TIME_PATTERN, 3)
-    offset = F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
-    zone_norm = F.when(zone.isin("", "UTC", "Z"), F.lit("Z")).otherwise(offset)
-    iso = F.concat(date, F.lit("T"), clock, zone_norm)
-    return F.when(text.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    utc = F.regexp_replace(text, UTC_TIME_PATTERN, "$1T$2Z")
+    offset = F.regexp_replace(text, OFFSET_TIME_PATTERN, "$1T$2$3:$4")
+    return F.when(text.rlike(UTC_TIME_PATTERN), utc.try_cast("timestamp")).when(
+        text.rlike(OFFSET_TIME_PATTERN), offset.try_cast("timestamp")
+    )
 
 
 def parse_export_time(text: Column | str) -> Column:
