@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the event-log jobs, used by the tests as an independent check."""
+"""SQL (DuckDB) stating what the event-log jobs return, used by the tests as an independent check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export-folder jobs, used by the tests as an independent check."""
+"""SQL (DuckDB) stating what the export-folder jobs return, used by the tests as an independent check."""
 
 from __future__ import annotations
 

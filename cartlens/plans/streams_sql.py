@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the stream jobs run to completion over stored tables."""
+"""SQL (DuckDB) stating what the stream jobs return once run to completion over stored tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the topic jobs, used by the tests as an independent check.
+"""SQL (DuckDB) stating what the topic jobs return, used by the tests as an independent check.
 
 Each constant states in plain SQL what the job of the same purpose returns,
 over the tables registered as views under their own names. Timestamps are

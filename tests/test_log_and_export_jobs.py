@@ -1,4 +1,4 @@
-"""Event-log and export-folder jobs against their reference SQL."""
+"""Event-log and export-folder jobs against SQL statements of their results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Topic backfills against their reference SQL, at sf0.01 and on the odd tables."""
+"""Topic backfills against SQL statements of their results, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
