@@ -42,10 +42,11 @@ def score_features(
     """Score abandoned features and shape them as the scorer's export.
 
     The score uses the unrounded cart value; the exported value is rounded
-    to cents afterwards (exact decimals need no rounding).
+    to cents afterwards. Exact sums need no rounding; one too large for the
+    export type becomes null rather than failing the job under ANSI mode.
     """
     value = F.col("total_cart_value")
-    exported = value.cast(MONEY) if exact_money else round_money(value)
+    exported = value.try_cast(MONEY) if exact_money else round_money(value)
     return features.select(
         "window_start",
         *GROUP_KEYS,
