@@ -5,15 +5,15 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlens.config import DEFAULT_RULES, PRODUCER_KAFKA_OPTIONS, PRODUCER_LIMIT, TOPIC, ScoreRules
+from cartlens.config import DEFAULT_RULES, PRODUCER_LIMIT, ScoreRules
 from cartlens.functions.money import price_float
 from cartlens.functions.time import parse_event_time
 from cartlens.operators import audit, report, scoring, windows
 from cartlens.operators.ordering import first_by_key
 from cartlens.plans.tables import shop_events
 from cartlens.sources.event_log import encode_messages
+from cartlens.sources.sinks import publish_in_time_slices, publish_to_kafka, write_side_table
 from cartlens.sources.event_log import scan_event_log as _scan
 
 
@@ -77,37 +77,17 @@ def publish_full_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_messages(shop_events(spark, data_dir))
 
 
-def publish_to_kafka(
-    messages: DataFrame,
-    bootstrap_servers: str,
-    topic: str = TOPIC,
-    *,
-    options: dict[str, str] | None = None,
-) -> None:
-    """Send every message to the topic without a key, in gzip batches of up to 64 KiB.
-
-    Each Spark task flushes its producer before it finishes, so a task that
-    is interrupted and retried sends its messages again rather than losing
-    them. Needs the ``spark-sql-kafka-0-10`` package on the classpath.
-    """
-    writer = messages.select(F.col("value").cast("binary").alias("value")).write.format("kafka")
-    merged = {**PRODUCER_KAFKA_OPTIONS, **(options or {})}
-    for key, value in merged.items():
-        writer = writer.option(key, value)
-    writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
-
-
-def publish_in_time_slices(
-    messages: DataFrame,
-    event_time: str,
-    folder: str,
-    *,
-    slice_format: str = "yyyy-MM-dd",
-) -> None:
-    """Write messages as topic files, one folder per event-time slice, oldest first.
-
-    A live consumer sees slices in ascending time, so its watermark does not
-    jump ahead and turn most of the log into late data.
-    """
-    sliced = messages.withColumn("slice", F.date_format(parse_event_time(event_time), slice_format))
-    sliced.write.mode("append").partitionBy("slice").parquet(folder)
+__all__ = [
+    "detect_event_log",
+    "event_log_report",
+    "head_event_log",
+    "log_events",
+    "publish_event_log",
+    "publish_full_event_log",
+    "publish_in_time_slices",
+    "publish_to_kafka",
+    "quarantine_bad_log_lines",
+    "scan_event_log",
+    "score_event_log",
+    "write_side_table",
+]

@@ -15,6 +15,7 @@ from cartlens.config import DEFAULT_RULES, ScoreRules
 from cartlens.functions.money import price_cents
 from cartlens.operators import audit, report, scoring, windows
 from cartlens.plans.tables import topic_messages
+from cartlens.sources.sinks import write_side_table
 from cartlens.sources.topic import PARSED_COLUMNS
 from cartlens.sources.topic import parse_messages as _parse
 
@@ -83,11 +84,6 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_events(parsed_events(spark, data_dir))
 
 
-def write_side_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
-    """Record a validation table (quarantine, late events) as Parquet at ``path``."""
-    df.write.mode(mode).parquet(path)
-
-
 __all__ = [
     "detect_abandonment",
     "late_event_audit",

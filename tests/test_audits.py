@@ -67,3 +67,16 @@ def test_quarantine_reasons(spark):
     out = {(r.offset, r.reason) for r in quarantine_messages(parse_messages(records)).collect()}
     expected = {(r[4], "unparsed" if r[1] == b"ping" else "bad_time") for r in rows if r[7] is None}
     assert out == expected
+
+
+def test_side_tables_record_quarantined_lines(spark, sf0001):
+    import tempfile
+
+    from cartlens.plans.event_log import quarantine_bad_log_lines
+    from cartlens.sources.sinks import write_side_table
+
+    path = tempfile.mkdtemp(prefix="cartlens-side-", dir="/tmp") + "/bad_lines"
+    bad = quarantine_bad_log_lines(spark, sf0001)
+    write_side_table(bad, path)
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, bad.collect()))
