@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ from cartlens.sources import exports as ex
 
 REFRESH_TRIGGER = "2 seconds"
 
+# The running totals over every committed export row.
+TOTALS = ("abandonment_count", "revenue_at_risk", "recoverable_revenue", "whale_count", "whale_value")
+
 
 def stream_export_folder(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None
@@ -69,19 +73,37 @@ def start_report_refresh(
     return writer.start()
 
 
-def latest_figures(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The row written by the most recent refresh."""
-    rows = spark.read.parquet(f"{work_dir}/figures")
+def _newest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of the highest ``batch_id`` under ``folder``; None when no batch has written yet."""
+    try:
+        rows = spark.read.parquet(folder)
+    except AnalysisException:
+        return None
     newest = rows.agg(F.max("batch_id")).scalar()
     return rows.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def latest_figures(
+    spark: SparkSession,
+    work_dir: str,
+    *,
+    now: _dt.datetime = REPORT_NOW,
+    spec: ReportSpec = DEFAULT_REPORT,
+) -> DataFrame:
+    """The row written by the most recent refresh; before any file arrives, the empty report."""
+    from cartlens.plans.exports import report_from_files
+
+    figures = _newest_batch(spark, f"{work_dir}/figures")
+    if figures is None:
+        return report_from_files(spark.createDataFrame([], BINARY_FILE), now=now, spec=spec)
+    return figures
+
+
 def live_totals(files: DataFrame, manifest: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataFrame:
     """Running totals of every committed export row, as a streaming aggregate."""
     rows = ex.scan_exports(ex.committed_files(files, manifest))
     aggs = headline_aggregates(spec)
-    names = ["abandonment_count", "revenue_at_risk", "recoverable_revenue", "whale_count", "whale_value"]
-    return rows.agg(*[aggs[n].alias(n) for n in names])
+    return rows.agg(*[aggs[n].alias(n) for n in TOTALS])
 
 
 def start_live_totals(
@@ -111,7 +133,10 @@ def start_live_totals(
 
 
 def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The complete totals row of the most recent batch."""
-    rows = spark.read.parquet(f"{work_dir}/totals")
-    newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == newest).drop("batch_id")
+    """The complete totals row of the most recent batch; zeros before any file arrives."""
+    totals = _newest_batch(spark, f"{work_dir}/totals")
+    if totals is None:
+        empty = ex.scan_exports(spark.createDataFrame([], BINARY_FILE))
+        aggs = headline_aggregates(DEFAULT_REPORT)
+        return empty.agg(*[aggs[n].alias(n) for n in TOTALS])
+    return totals

@@ -80,3 +80,18 @@ def test_live_report_and_totals_follow_arriving_files(spark):
     assert figures == batch
     assert figures.abandonment_count == 4 and figures.file_count == 3
     assert totals.abandonment_count == 3, "an uncommitted file never enters the totals"
+
+
+def test_live_figures_of_an_empty_folder_are_the_empty_report(spark):
+    base = tempfile.mkdtemp(prefix="cartlens-empty-", dir="/tmp")
+    folder = os.path.join(base, "exports")
+    os.makedirs(folder)
+    files = live.stream_export_folder(spark, folder)
+    live.start_report_refresh(files, f"{base}/report", available_now=True).awaitTermination()
+    row = live.latest_figures(spark, f"{base}/report").collect()[0]
+    assert (row.abandonment_count, row.revenue_at_risk, row.file_count, row.latency_seconds) == (0, 0.0, 0, None)
+    manifest = spark.createDataFrame([], "path string")
+    files = live.stream_export_folder(spark, folder)
+    live.start_live_totals(files, manifest, f"{base}/totals", available_now=True).awaitTermination()
+    totals = live.latest_totals(spark, f"{base}/totals").collect()[0]
+    assert (totals.abandonment_count, totals.revenue_at_risk, totals.whale_count) == (0, 0.0, 0)
