@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_WINDOW, WindowSpec
 from cartlens.functions.time import parse_event_time, window_start_of
+from cartlens.operators.lineage import cut_lineage
 
 
 def quarantine_messages(parsed: DataFrame) -> DataFrame:
@@ -90,14 +91,15 @@ def late_events(
 
     The running maximum over the whole topic is computed without moving
     the topic into one task: range partitioning cuts the arrival order into
-    ``chunks`` contiguous, evenly sized pieces; each piece's maximum is one
-    row, so the prefix maximum over pieces is a small table; within a piece a
-    window function finishes the running maximum.
+    ``chunks`` contiguous, evenly sized pieces, written once so that every
+    step sees the same pieces; each piece's maximum is one row, so the prefix
+    maximum over pieces is a small table; within a piece a window function
+    finishes the running maximum.
     """
     spark = parsed.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["timestamp", "partition", "offset"]
-    arrivals = (
+    arrivals = cut_lineage(
         parsed.select(*order, "event_ts")
         .repartitionByRange(n, *order)
         .withColumn("chunk", F.spark_partition_id())

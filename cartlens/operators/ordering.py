@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.operators.lineage import cut_lineage
+
 
 def kth_smallest(df: DataFrame, key: str, k: int, chunks: int | None = None) -> Column:
     """The ``k``-th smallest value of a unique ``key`` as a scalar subquery; null if fewer rows.
 
     Only the key column moves. Range partitioning cuts the keys into
-    ``chunks`` ordered, evenly sized pieces; a count per piece and a running
+    ``chunks`` ordered, evenly sized pieces, written once so that every step
+    sees the same pieces; a count per piece and a running
     total over those few rows tell which piece holds rank ``k``, and a
     ranking inside that piece alone finds the key. No task ever holds more
     than one piece, whatever ``k`` is.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = cut_lineage(
         df.select(key)
         .where(F.col(key).isNotNull())
         .repartitionByRange(n, F.col(key).asc())

@@ -80,3 +80,26 @@ def test_side_tables_record_quarantined_lines(spark, sf0001):
     write_side_table(bad, path)
     back = spark.read.parquet(path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, bad.collect()))
+
+
+def test_chunked_jobs_do_not_depend_on_exchange_reuse(spark, sf001):
+    """With exchange reuse and adaptive execution off, every step still sees the same pieces."""
+    from cartlens.operators.ordering import first_by_key
+    from cartlens.plans.tables import shop_events
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.adaptive.enabled")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "false")
+        rows = _messages(11, 3000)
+        records = spark.createDataFrame([r[:7] for r in rows], TOPIC_RECORD)
+        got = {(r.partition, r.offset) for r in late_events(parse_messages(records), chunks=6).collect()}
+        assert got == _brute(rows)
+        log = shop_events(spark, sf001)
+        lines = sorted(r.log_line for r in log.select("log_line").collect())
+        for k in (999, 5000):
+            picked = sorted(r.log_line for r in first_by_key(log, "log_line", k, chunks=6).collect())
+            assert picked == lines[:k]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
