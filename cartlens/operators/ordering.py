@@ -48,8 +48,8 @@ def kth_smallest(df: DataFrame, key: str, k: int, chunks: int | None = None) ->
 SKETCH_ACCURACY = 10_000
 
 
-def candidate_keys(df: DataFrame, key: str, k: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Keys no larger than a bound that holds at least the ``k`` smallest, found without a shuffle.
+def candidate_keys(keys: DataFrame, key: str, k: int, n: int, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Keys no larger than a bound that holds at least the ``k`` smallest of ``n``, found without a shuffle.
 
     An approximate percentile at rank ``k + 2n/accuracy`` (its rank error is
     at most ``n/accuracy``) is an upper bound for the ``k``-th smallest key; a
@@ -57,11 +57,7 @@ def candidate_keys(df: DataFrame, key: str, k: int, accuracy: int = SKETCH_ACCUR
     instead of all ``n``, so only those reach the exact selection. When the
     bound cannot be confirmed, every key is a candidate.
     """
-    keys = df.select(key).where(F.col(key).isNotNull())
-    n = keys.count()
-    if n <= k:
-        return keys
-    q = min(1.0, (k + 2.0 * n / accuracy) / n)
+    q = (k + 2.0 * n / accuracy) / n
     if q >= 1.0:
         return keys
     bound = keys.agg(F.percentile_approx(key, q, accuracy)).collect()[0][0]
@@ -72,13 +68,17 @@ def candidate_keys(df: DataFrame, key: str, k: int, accuracy: int = SKETCH_ACCUR
 def first_by_key(df: DataFrame, key: str, limit: int | None, chunks: int | None = None) -> DataFrame:
     """Rows with the ``limit`` smallest values of a unique ``key``; all rows if None or 0.
 
-    The exact cutoff is chosen among a bounded set of candidate keys, and
-    the rows themselves are kept by a filter where they are read, so wide
-    rows never meet in one task and the key column is not shuffled whole.
-    The result is unordered, like any distributed table; sort it if order
-    matters.
+    When the table has no more keys than ``limit`` it is returned whole. Else
+    the exact cutoff is chosen among a bounded set of candidate keys, and the
+    rows themselves are kept by a filter where they are read, so wide rows
+    never meet in one task and the key column is not shuffled whole. The
+    result is unordered, like any distributed table; sort it if order matters.
     """
     if not limit:
         return df
-    cutoff = kth_smallest(candidate_keys(df, key, limit), key, limit, chunks)
-    return df.where(cutoff.isNull() | (F.col(key) <= cutoff))
+    keys = df.select(key).where(F.col(key).isNotNull())
+    n = keys.count()
+    if n <= limit:
+        return df
+    cutoff = kth_smallest(candidate_keys(keys, key, limit, n), key, limit, chunks)
+    return df.where(F.col(key) <= cutoff)

@@ -98,7 +98,7 @@ def test_head_uses_a_bounded_candidate_set(spark, sf0001):
 
     log = shop_events(spark, sf0001)
     n = log.count()
-    assert candidate_keys(log, "log_line", 10, accuracy=100).count() < n
+    assert candidate_keys(log.select("log_line"), "log_line", 10, n, accuracy=100).count() < n
     all_lines = sorted(r.log_line for r in log.select("log_line").collect())
     got = sorted(r.log_line for r in first_by_key(log, "log_line", 10).collect())
     assert got == all_lines[:10]
