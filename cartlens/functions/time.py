@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 # Date and time to the second, a space or T between them, an optional
 # fraction, and an optional zone: UTC, Z or a numeric offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(UTC|Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(UTC|Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 # The same split by zone: UTC, Z or none (the common case), or an offset.
 UTC_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(?:UTC|Z)?$"
-OFFSET_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?([+-]\d{2}):?(\d{2})$"
+OFFSET_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?([+-]\d{2})(?::?(\d{2}))?$"
 
 # The export sink's layout: 2024-03-01T10:00:00.000Z, fraction optional.
 EXPORT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
@@ -32,13 +32,18 @@ def _col(c: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Event time text to an instant, or null when it is not a real ISO time.
 
-    A missing zone means UTC. Impossible dates such as 30 February, other
+    A missing zone means UTC; an offset may be ``+hh:mm``, ``+hhmm`` or
+    ``+hh``. Impossible dates such as 30 February, other
     layouts such as ``MM/DD/YYYY`` and words all give null. The common form
     costs one match and one rewrite; the offset form is tried only after it.
     """
     text = _col(text)
     utc = F.regexp_replace(text, UTC_TIME_PATTERN, "$1T$2Z")
-    offset = F.regexp_replace(text, OFFSET_TIME_PATTERN, "$1T$2$3:$4")
+    minutes = F.regexp_extract(text, OFFSET_TIME_PATTERN, 4)
+    offset = F.concat(
+        F.regexp_replace(text, OFFSET_TIME_PATTERN, "$1T$2$3:"),
+        F.when(minutes == F.lit(""), F.lit("00")).otherwise(minutes),
+    )
     return F.when(text.rlike(UTC_TIME_PATTERN), utc.try_cast("timestamp")).when(
         text.rlike(OFFSET_TIME_PATTERN), offset.try_cast("timestamp")
     )

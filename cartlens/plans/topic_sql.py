@@ -8,7 +8,7 @@ naive UTC. Columns that depend on the clock (``processed_at``) are left out.
 from __future__ import annotations
 
 # Event time text: date, space or T, time with optional fraction, optional zone.
-EVENT_TIME_RE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(UTC|Z|[+-]\d{2}:?\d{2})?$"
+EVENT_TIME_RE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d+)?) ?(UTC|Z|[+-]\d{2}(?::?\d{2})?)?$"
 # Price text: a plain decimal number with surrounding white space allowed.
 PRICE_RE = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
 
@@ -16,7 +16,10 @@ PRICE_RE = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
 def event_ts_sql(col: str) -> str:
     """SQL for the event-time rule applied to column ``col``."""
     zone = f"regexp_extract({col}, '{EVENT_TIME_RE}', 3)"
-    offset = f"regexp_replace({zone}, '^([+-]\\d{{2}}):?(\\d{{2}})$', '\\1:\\2')"
+    offset = (
+        f"CASE WHEN length({zone}) = 3 THEN {zone} || ':00' "
+        f"ELSE regexp_replace({zone}, '^([+-]\\d{{2}}):?(\\d{{2}})$', '\\1:\\2') END"
+    )
     text = (
         f"regexp_extract({col}, '{EVENT_TIME_RE}', 1) || ' ' || "
         f"regexp_extract({col}, '{EVENT_TIME_RE}', 2) || "

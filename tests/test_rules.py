@@ -63,6 +63,7 @@ CASES = {
     "spaced_price": ([cart(" 12.50 ")], (1, 0, 12.5, 40, "cold", False)),
     "tab_price": ([cart("\t12.50")], (1, 0, 12.5, 40, "cold", False)),
     "offset_zone": ([cart("10.00", at="2024-01-01T11:01:00+01:00")], (1, 0, 10.0, 40, "cold", False)),
+    "hour_offset": ([cart("10.00", at="2024-01-01T11:01:00+01")], (1, 0, 10.0, 40, "cold", False)),
     "compact_offset": ([cart("10.00", at="2024-01-01 09:01:00.5-0100")], (1, 0, 10.0, 40, "cold", False)),
     "dollar_price": ([cart("$19.99"), *view(1)], (1, 1, 0.0, 40, "cold", False)),
 }
@@ -115,6 +116,7 @@ def test_case(scored, case):
 def test_offset_times_land_in_the_utc_window(scored):
     assert scored["offset_zone"].window_start == scored["base"].window_start
     assert scored["compact_offset"].window_start == scored["base"].window_start
+    assert scored["hour_offset"].window_start == scored["base"].window_start
 
 
 def test_bad_messages_give_no_row_and_extras_are_ignored(scored):
