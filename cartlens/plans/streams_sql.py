@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from cartlens.plans.exports_sql import COMMITTED_EXPORT_ROWS_SQL, NEWEST_HEADLINES_SQL
-from cartlens.plans.topic_sql import ABANDONED_CARTS_SQL, PARSED_MESSAGES_SQL
+from cartlens.plans.topic_sql import ABANDONED_CARTS_SQL, PARSED_MESSAGES_SQL, SCORED_CARTS_SQL
 
 # The watermark once the whole topic has been read: latest event time minus 10 minutes.
 FINAL_WATERMARK_SQL = f"SELECT max(event_ts) - INTERVAL 10 MINUTE FROM ({PARSED_MESSAGES_SQL})"
@@ -23,3 +23,12 @@ SELECT count(*) AS abandonment_count,
        coalesce(sum(total_cart_value) FILTER (WHERE total_cart_value >= 500 AND propensity_score >= 75), 0)::DOUBLE
          AS whale_value
 FROM r"""
+
+# Scored carts of every closed window, without the clock column.
+CLOSED_SCORED_CARTS_SQL = f"""
+SELECT s.* FROM ({SCORED_CARTS_SQL}) s
+WHERE s.window_start + INTERVAL 5 MINUTE <= ({FINAL_WATERMARK_SQL})"""
+
+# Whale alerts of every closed window, without the clock column.
+CLOSED_WHALE_CARTS_SQL = f"""
+SELECT * FROM ({CLOSED_SCORED_CARTS_SQL}) WHERE total_cart_value >= 500 AND propensity_score >= 75"""

@@ -166,3 +166,37 @@ LATE_EVENTS_SQL = (
 )
 SELECT * FROM judged WHERE window_end <= watermark"""
 )
+
+
+def price_cents_sql(col: str) -> str:
+    """SQL for the exact-cents price rule applied to column ``col``."""
+    return (
+        f"CASE WHEN regexp_matches({col}, '{PRICE_RE}') "
+        f"THEN try_cast(regexp_extract({col}, '{PRICE_RE}', 1) AS DECIMAL(18,2)) END"
+    )
+
+
+# Scored carts with exact cents, without the clock column.
+EXACT_SCORED_CARTS_SQL = PARSED_MESSAGES_CTE + f""", exact AS (
+  SELECT * REPLACE ({price_cents_sql("price")} AS price_value) FROM events
+), bucketed AS (
+  SELECT make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % 300000000) AS window_start,
+         user_id, user_session, event_type, price_value
+  FROM exact WHERE event_ts IS NOT NULL
+), features AS (
+  SELECT window_start, user_id, user_session,
+         count(*) FILTER (WHERE event_type = 'cart') AS cart_count,
+         count(*) FILTER (WHERE event_type = 'view') AS view_count,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+         sum(CASE WHEN event_type = 'cart' THEN price_value ELSE 0 END) AS total_cart_value
+  FROM bucketed
+  GROUP BY window_start, user_id, user_session
+)
+SELECT window_start, user_id, user_session, cart_count, view_count,
+       CAST(total_cart_value AS DECIMAL(18,2)) AS total_cart_value,
+       CAST(least(greatest(40
+         + CASE WHEN total_cart_value >= 1000 THEN 35 WHEN total_cart_value >= 500 THEN 15 ELSE 0 END
+         + CASE WHEN cart_count > 1 THEN 15 ELSE 0 END
+         + CASE WHEN view_count BETWEEN 5 AND 20 THEN 10 WHEN view_count > 20 THEN -10 ELSE 0 END,
+         5), 99) AS INTEGER) AS propensity_score
+FROM features WHERE cart_count >= 1 AND purchase_count = 0"""

@@ -152,3 +152,16 @@ def test_scorer_exports_round_trip_through_the_export_parser(spark, sf0001):
     parsed = ex.scan_exports(files).drop("path").collect()
     assert len(committed) > 0
     assert sorted(map(tuple, parsed)) == sorted(map(tuple, committed))
+
+
+def test_stream_scorer_and_whale_alerts_match_sql(spark, sf001, duck001):
+    from cartlens.plans import streams
+    from cartlens.plans import streams_sql as sql
+    from tests.compare import assert_same
+
+    cols = ["window_start", "user_id", "user_session", "cart_count", "view_count",
+            "total_cart_value", "propensity_score"]
+    scored = streams.score_abandonment_stream(spark, sf001)
+    assert_same(scored, duck001, sql.CLOSED_SCORED_CARTS_SQL, columns=cols)
+    assert scored.select("processed_at").distinct().count() >= 1
+    assert_same(streams.whale_alerts_stream(spark, sf001), duck001, sql.CLOSED_WHALE_CARTS_SQL, columns=cols)
