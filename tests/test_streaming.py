@@ -165,3 +165,44 @@ def test_stream_scorer_and_whale_alerts_match_sql(spark, sf001, duck001):
     assert_same(scored, duck001, sql.CLOSED_SCORED_CARTS_SQL, columns=cols)
     assert scored.select("processed_at").distinct().count() >= 1
     assert_same(streams.whale_alerts_stream(spark, sf001), duck001, sql.CLOSED_WHALE_CARTS_SQL, columns=cols)
+
+
+def _run_until_quiet(query, emitted, want, deadline_s: float = 90.0):
+    """Let a live query run until ``emitted()`` equals ``want`` or the deadline passes; then stop it."""
+    import time
+
+    start = time.monotonic()
+    try:
+        query.processAllAvailable()
+        while time.monotonic() - start < deadline_s:
+            if emitted() == want:
+                return True
+            time.sleep(0.5)
+        return False
+    finally:
+        query.stop()
+
+
+def test_live_triggers_emit_the_same_rows(spark):
+    """Back-to-back micro-batches (detector) and a processing-time trigger (scorer) both close every window."""
+    from cartlens.schemas import SCORED
+
+    base = tempfile.mkdtemp(prefix="cartlens-live-stream-", dir="/tmp")
+    source = os.path.join(base, "topic")
+    os.makedirs(source)
+    offset = 0
+    for i, events in enumerate(BATCHES):
+        _write_batch(source, i, events, offset)
+        offset += len(events)
+
+    records = stream_topic_dump(spark, source, max_files_per_trigger=1)
+    detector = jobs.start_detector(records, f"{base}/abandons", f"{base}/ck1")
+    assert _run_until_quiet(detector, lambda: _emitted(spark, f"{base}/abandons"), EXPECTED)
+
+    def scored():
+        rows = jobs.read_csv_output(spark, f"{base}/exports", SCORED).collect()
+        return {(r.user_id, r.window_start.strftime("%H:%M"), r.cart_count) for r in rows}
+
+    records = stream_topic_dump(spark, source, max_files_per_trigger=1)
+    scorer = jobs.start_scorer(records, f"{base}/exports", f"{base}/ck2", trigger="1 second")
+    assert _run_until_quiet(scorer, scored, EXPECTED)
