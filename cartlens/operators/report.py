@@ -149,14 +149,13 @@ def engagement_points(rows: DataFrame) -> DataFrame:
 def cart_value_histogram(rows: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins from the least to the greatest value; the greatest falls in the last.
 
-    The bounds are one global aggregate, read back as scalar subqueries;
+    The bounds are one global aggregate, read back as one scalar subquery;
     binning and counting then run where the rows are, with a partial count
     per bin before a shuffle of at most ``bins`` keys per partition.
     """
     values = rows.where(F.col(VALUE).isNotNull()).select(F.col(VALUE).cast("double").alias("v"))
-    bounds = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col("v") - lo) / width).cast("int") + F.lit(1)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
