@@ -52,28 +52,34 @@ def orphan_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard row with its segment: cold (0, 50], warm (50, 75], hot (75, 100]."""
     return report.with_segment(scan_latest_exports(spark, data_dir))
 
 
 def abandonment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many abandoned carts the newest export files report (rows, repeats included)."""
     return report.abandonment_count(scan_latest_exports(spark, data_dir))
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value of the abandoned carts in the newest export files."""
     return report.revenue_at_risk(scan_latest_exports(spark, data_dir))
 
 
 def recoverable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of the hot-segment carts, the revenue judged recoverable."""
     return report.recoverable_revenue(scan_latest_exports(spark, data_dir))
 
 
 def output_freshness(
     spark: SparkSession, data_dir: str, now: _dt.datetime = REPORT_NOW
 ) -> DataFrame:
+    """Age in seconds of the newest export row at ``now``: output freshness, not event delay."""
     return report.output_freshness(scan_latest_exports(spark, data_dir), now)
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pie: rows, share and value per segment, every segment present."""
     return report.segment_counts(scan_latest_exports(spark, data_dir))
 
 
@@ -83,30 +89,37 @@ def committed_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throughput_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows per second-of-minute of their processing time."""
     return report.throughput_by_second(scan_latest_exports(spark, data_dir))
 
 
 def whale_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and value of the high-value carts (value >= 500 and score >= 75)."""
     return report.whale_summary(scan_latest_exports(spark, data_dir))
 
 
 def whale_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-value carts, all columns."""
     return report.whale_carts(scan_latest_exports(spark, data_dir))
 
 
 def rank_whales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-value carts by value, largest first."""
     return report.rank_whales(scan_latest_exports(spark, data_dir))
 
 
 def hot_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-segment carts, all columns."""
     return report.hot_carts(scan_latest_exports(spark, data_dir))
 
 
 def engagement_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter data: views against cart value, with score and cart count."""
     return report.engagement_points(scan_latest_exports(spark, data_dir))
 
 
 def cart_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart values in 50 equal-width bins from the least to the greatest."""
     return report.cart_value_histogram(
         scan_latest_exports(spark, data_dir), DEFAULT_REPORT.histogram_bins
     )
