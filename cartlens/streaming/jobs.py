@@ -108,13 +108,23 @@ def write_csv_stream(
     return writer.start()
 
 
+# Read as null only where no text can match, so that an empty field (what the
+# sink writes for null) is null and a quoted "" (an empty string) stays "".
+_NEVER = "\u0000"
+
+
 def read_csv_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows a CSV file sink has committed; uncommitted part files are ignored."""
+    """Rows a CSV file sink has committed; uncommitted part files are ignored.
+
+    Nulls and empty strings come back as they were written: the sink writes
+    null as an empty field and the empty string as ``""``.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
         .option("timeZone", "UTC")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("nullValue", _NEVER)
         .csv(path)
     )
 

@@ -206,3 +206,32 @@ def test_live_triggers_emit_the_same_rows(spark):
     records = stream_topic_dump(spark, source, max_files_per_trigger=1)
     scorer = jobs.start_scorer(records, f"{base}/exports", f"{base}/ck2", trigger="1 second")
     assert _run_until_quiet(scorer, scored, EXPECTED)
+
+
+def test_csv_sink_keeps_empty_text_apart_from_null(spark):
+    """An empty user id and a missing session survive the CSV export as "" and null."""
+    base = tempfile.mkdtemp(prefix="cartlens-empty-keys-", dir="/tmp")
+    source = os.path.join(base, "topic")
+    os.makedirs(source)
+    bodies = [
+        {"event_time": "2024-01-01 10:01:00 UTC", "event_type": "cart", "user_id": "", "user_session": "s", "price": "5"},
+        {"event_time": "2024-01-01 10:01:00 UTC", "event_type": "cart", "user_id": "u", "price": "5"},
+        {"event_time": "2024-01-01 11:00:00 UTC", "event_type": "view", "user_id": "z", "user_session": "z"},
+    ]
+    n = len(bodies)
+    table = pa.table(
+        {
+            "key": [None] * n,
+            "value": [json.dumps(b).encode() for b in bodies],
+            "topic": ["clickstream"] * n,
+            "partition": [0] * n,
+            "offset": list(range(n)),
+            "timestamp": [DAY] * n,
+            "timestampType": [0] * n,
+        },
+        schema=_SCHEMA,
+    )
+    pq.write_table(table, os.path.join(source, "part-000.parquet"))
+    _run(spark, source, f"{base}/out", f"{base}/ck")
+    rows = {(r.user_id, r.user_session) for r in jobs.read_csv_output(spark, f"{base}/out", ABANDONED).collect()}
+    assert rows == {("", "s"), ("u", None)}
