@@ -30,7 +30,7 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     Parsing JSON and CSV text is CPU-bound and runs in the scan's stage; a
     table stored as one row group would otherwise be parsed by one task. A
     large table has far more splits than cores and is left untouched, so it
-    is never shuffled for this. For a stream over a stored table, ``scan`` is
+    is never shuffled for this; what can move is at most one split per core. For a stream over a stored table, ``scan`` is
     the same table read as a batch, which tells how it is split.
     """
     if too_few_splits(scan if scan is not None else df):
