@@ -103,3 +103,30 @@ def test_chunked_jobs_do_not_depend_on_exchange_reuse(spark, sf001):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_a_hot_group_and_a_hot_value_stay_exact(spark):
+    """A third of the rows share one window, user and session, and a third share one value."""
+    from pyspark.sql import functions as F
+
+    from cartlens.operators.audit import redeliveries
+    from cartlens.operators.windows import window_features
+
+    n = 3000
+    hot = json.dumps({"event_time": "2024-03-01 10:01:00 UTC", "event_type": "cart", "user_id": "crawler",
+                      "user_session": "c-1", "price": "1.25"}).encode()
+    rows = []
+    for i in range(n):
+        if i % 3 == 0:
+            value = hot
+        else:
+            value = json.dumps({"event_time": f"2024-03-01 {10 + i % 12:02d}:{i % 60:02d}:00 UTC",
+                                "event_type": "view", "user_id": f"u{i}", "user_session": f"s{i}"}).encode()
+        rows.append((None, value, "clickstream", i % 4, i, BASE + dt.timedelta(seconds=i), 0))
+    records = spark.createDataFrame(rows, TOPIC_RECORD).repartition(8)
+    features = window_features(parse_messages(records)).where(F.col("user_id") == "crawler").collect()
+    assert len(features) == 1
+    assert features[0].cart_count == n // 3
+    assert abs(features[0].total_cart_value - 1.25 * (n // 3)) < 1e-6
+    copies = {r.value: r.copies for r in redeliveries(records).collect()}
+    assert copies == {hot.decode(): n // 3}
