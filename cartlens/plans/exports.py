@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_REPORT, REPORT_NOW, ReportSpec
@@ -125,6 +125,18 @@ def cart_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def headline_with_count(
+    rows: DataFrame,
+    file_count,
+    *,
+    now: _dt.datetime = REPORT_NOW,
+    spec: ReportSpec = DEFAULT_REPORT,
+) -> DataFrame:
+    """The headline row over scored rows, with a file count (a number or a scalar Column)."""
+    count = file_count if isinstance(file_count, Column) else F.lit(file_count).cast("bigint")
+    return report.headline_figures(rows, now=now, spec=spec).withColumn("file_count", count)
+
+
 def report_from_files(
     files: DataFrame,
     *,
@@ -142,7 +154,7 @@ def report_from_files(
     else:
         rows = ex.scan_exports(files)
     file_count = ex.list_exports(files).agg(F.count(F.lit(1))).scalar()
-    return report.headline_figures(rows, now=now, spec=spec).withColumn("file_count", file_count)
+    return headline_with_count(rows, file_count, now=now, spec=spec)
 
 
 def abandonment_report(

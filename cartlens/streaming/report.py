@@ -2,7 +2,7 @@
 
 ``start_report_refresh`` recomputes the dashboard's headline row every 2
 seconds over the files seen so far (the newest 100 of them, like the
-dashboard). ``start_live_totals`` keeps complete running totals over every
+dashboard), keeping only that listing and a file count between batches. ``start_live_totals`` keeps complete running totals over every
 committed file instead; its only state is one aggregate row in the
 checkpoint, so totals survive a restart and never fall.
 """
@@ -10,6 +10,7 @@ checkpoint, so totals survive a restart and never fall.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,21 @@ def stream_export_folder(
     return reader.load(folder)
 
 
+def read_file_bodies(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The chosen files with their bodies, read straight from storage."""
+    if not paths:
+        return spark.createDataFrame([], BINARY_FILE)
+    return spark.read.format("binaryFile").load(paths).select(*BINARY_FILE.fieldNames())
+
+
+LISTING = "path string, modificationTime timestamp, length bigint"
+
+
 def start_report_refresh(
     files: DataFrame,
     work_dir: str,
     *,
+    read_bodies: Callable[[SparkSession, list[str]], DataFrame] = read_file_bodies,
     now: _dt.datetime = REPORT_NOW,
     spec: ReportSpec = DEFAULT_REPORT,
     trigger: str = REFRESH_TRIGGER,
@@ -48,21 +60,53 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Refresh the headline row over the files that have arrived so far.
 
-    Each micro-batch records its arrivals under ``work_dir/arrived`` (one
-    folder per batch id, overwritten on a retry, so a replayed batch is not
-    counted twice), then writes the figures over everything arrived to
-    ``work_dir/figures/batch_id=N``. The latest batch's row is current.
+    The state is bounded whatever the folder's size: the listing of the
+    newest ``spec.latest_files`` files and the running count of CSV files.
+    Each micro-batch merges its new files into that listing (the newest n of
+    the old newest n and the new files are the newest n of all), reads the
+    bodies of only those files with ``read_bodies``, and writes the figures
+    to ``work_dir/figures/batch_id=N``; the state goes to
+    ``work_dir/state/batch_id=N``. Every write of a batch overwrites its own
+    folder, so a retried batch counts nothing twice, and a restarted query
+    continues from the last batch it finished.
     """
-    from cartlens.plans.exports import report_from_files
+    from cartlens.plans.exports import headline_with_count
 
-    arrived = f"{work_dir}/arrived"
+    n = spec.latest_files
+    if not n:
+        raise ValueError("the live report needs latest_files; start_live_totals covers every file")
     figures = f"{work_dir}/figures"
+    state_dir = f"{work_dir}/state"
+    finished: dict[str, int] = {}
+
+    def previous(spark: SparkSession, batch_id: int) -> tuple[DataFrame, int]:
+        """The listing and count left by the last finished batch (read back after a restart)."""
+        last = finished.get("batch")
+        if last is not None:
+            state = spark.read.parquet(f"{state_dir}/batch_id={last}")
+        else:
+            state = _newest_batch(spark, state_dir, before=batch_id)
+            if state is None:
+                return spark.createDataFrame([], LISTING), 0
+        count = state.agg(F.max("file_count")).collect()[0][0] or 0
+        listing = state.where(F.col("path").isNotNull()).select("path", "modificationTime", "length")
+        return listing, count
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrived}/batch_id={batch_id}")
-        seen = batch.sparkSession.read.schema(BINARY_FILE).parquet(arrived)
-        row = report_from_files(seen, now=now, spec=spec)
+        spark = batch.sparkSession
+        listing, count = previous(spark, batch_id)
+        arrived = ex.csv_files(batch).select("path", "modificationTime", "length")
+        merged = listing.unionByName(arrived)
+        order = [F.col("modificationTime").desc(), F.col("path").asc()]
+        top = merged.orderBy(*order).limit(n).collect()
+        count += arrived.count()
+        rows = [(r.path, r.modificationTime, r.length, count) for r in top] or [(None, None, None, count)]
+        state = spark.createDataFrame(rows, LISTING + ", file_count bigint")
+        state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+        bodies = read_bodies(spark, [r.path for r in top])
+        row = headline_with_count(ex.parse_export_files(bodies), count, now=now, spec=spec)
         row.write.mode("overwrite").parquet(f"{figures}/batch_id={batch_id}")
+        finished["batch"] = batch_id
 
     writer = files.writeStream.foreachBatch(refresh).option(
         "checkpointLocation", f"{work_dir}/checkpoint"
@@ -73,14 +117,18 @@ def start_report_refresh(
     return writer.start()
 
 
-def _newest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Rows of the highest ``batch_id`` under ``folder``; None when no batch has written yet."""
+def _newest_batch(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the highest ``batch_id`` under ``folder`` (below ``before`` if given); None if none."""
     try:
         rows = spark.read.parquet(folder)
     except AnalysisException:
         return None
-    newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == newest).drop("batch_id")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < F.lit(before))
+    newest = rows.agg(F.max("batch_id")).collect()[0][0]
+    if newest is None:
+        return None
+    return rows.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 def latest_figures(
