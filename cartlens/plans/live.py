@@ -122,7 +122,7 @@ def dashboard(
     The file count in the headline row counts every CSV file of the folder.
     """
     clock = now or _dt.datetime.now(_dt.timezone.utc)
-    files = ex.read_export_folder(spark, export_folder).where(~F.col("path").contains("/_spark_metadata/"))
+    files = ex.read_export_folder(spark, export_folder)
     rows = ex.scan_latest_exports(files, spec.latest_files) if spec.latest_files else ex.scan_exports(files)
     tables = report.dashboard_tables(rows, now=clock, spec=spec)
     file_count = ex.list_exports(files).agg(F.count(F.lit(1))).scalar()

@@ -37,15 +37,35 @@ MAX_BROADCAST_PATHS = 500_000
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The export folder as files; bodies are read only where a query uses them."""
+    """Every file of the export folder, committed or not; bodies are read only where used.
+
+    The folder is read through a glob, so a file sink's commit log does not
+    hide uncommitted files: the dashboard counts them and they take slots
+    among the newest files. :func:`read_sink_log` lists the committed ones.
+    """
     return (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
+        .load(f"{folder.rstrip('/')}/*")
         .select(*BINARY_FILE.fieldNames())
     )
 
 
+def read_sink_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The files a Spark file sink has committed to ``folder``, as a manifest.
+
+    Reading a sink's folder as a directory goes through its commit log
+    (``_spark_metadata``), so the listing holds committed files only; no
+    body is read. Columns: path, size, modification_time. Paths have the
+    same form as :func:`read_export_folder` lists them, so they match exactly.
+    """
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.select(
+        "path",
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modification_time"),
+    )
+
+
 def read_export_table(spark: SparkSession, path: str) -> DataFrame:
     """Export files stored as a table with the ``binaryFile`` columns."""
     return spark.read.schema(BINARY_FILE).parquet(path)

@@ -235,3 +235,27 @@ def test_csv_sink_keeps_empty_text_apart_from_null(spark):
     _run(spark, source, f"{base}/out", f"{base}/ck")
     rows = {(r.user_id, r.user_session) for r in jobs.read_csv_output(spark, f"{base}/out", ABANDONED).collect()}
     assert rows == {("", "s"), ("u", None)}
+
+
+def test_sink_log_reads_only_committed_exports(spark, sf0001):
+    """The scorer folder's own commit log gives its rows; a stray copy of a part file is left out."""
+    import shutil
+
+    from cartlens.schemas import SCORED
+    from cartlens.sources import exports as ex
+
+    base = tempfile.mkdtemp(prefix="cartlens-sinklog-", dir="/tmp")
+    records = stream_topic_dump(spark, sf0001, glob="topic_messages.parquet")
+    jobs.start_scorer(records, f"{base}/exports", f"{base}/ck", available_now=True).awaitTermination()
+    part = next(f for f in sorted(os.listdir(f"{base}/exports")) if f.endswith(".csv") and os.path.getsize(
+        os.path.join(f"{base}/exports", f)) > 200)
+    shutil.copy(os.path.join(f"{base}/exports", part), os.path.join(f"{base}/exports", "part-99999-retry-c000.csv"))
+
+    files = ex.read_export_folder(spark, f"{base}/exports")
+    manifest = ex.read_sink_log(spark, f"{base}/exports")
+    committed = ex.committed_exports(files, manifest).drop("path")
+    expected = jobs.read_csv_output(spark, f"{base}/exports", SCORED)
+    assert sorted(map(tuple, committed.collect())) == sorted(map(tuple, expected.collect()))
+    orphans = [r.path for r in ex.orphan_export_files(files, manifest).collect()]
+    assert [p.rsplit("/", 1)[-1] for p in orphans if p.endswith(".csv")] == ["part-99999-retry-c000.csv"]
+    assert ex.scan_exports(files).count() > expected.count()
