@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,16 +57,22 @@ def producer(
     topic: str = TOPIC,
     limit: int | None = PRODUCER_LIMIT,
 ) -> int:
-    """Publish the first ``limit`` lines of the CSV log (all when None); returns the count sent."""
+    """Publish the first ``limit`` lines of the CSV log (all when None); returns the count sent.
+
+    The count is observed while the messages are written, not by a second pass.
+    """
+    if not (bootstrap_servers or topic_folder):
+        raise ValueError("give bootstrap_servers or topic_folder")
     log = read_event_log_csv(spark, log_path)
-    messages = encode_messages(first_by_key(log, "log_line", limit))
+    sent = Observation("sent")
+    messages = encode_messages(first_by_key(log, "log_line", limit)).observe(
+        sent, F.count(F.lit(1)).alias("messages")
+    )
     if bootstrap_servers:
         publish_to_kafka(messages, bootstrap_servers, topic)
-    elif topic_folder:
-        topic_records(messages, topic).write.mode("append").parquet(topic_folder)
     else:
-        raise ValueError("give bootstrap_servers or topic_folder")
-    return messages.count()
+        topic_records(messages, topic).write.mode("append").parquet(topic_folder)
+    return sent.get["messages"]
 
 
 def _records(
