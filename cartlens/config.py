@@ -55,13 +55,19 @@ EXPORT_COLUMNS = (
 
 @dataclass(frozen=True)
 class WindowSpec:
-    """Tumbling event-time windows and the lateness a stream tolerates."""
+    """Tumbling event-time windows (5 minutes) and the lateness a stream tolerates (10 minutes)."""
 
-    size: str = "5 minutes"
     size_seconds: int = 300
-    watermark: str = "10 minutes"
     watermark_seconds: int = 600
 
+    @property
+    def size(self) -> str:
+        return f"{self.size_seconds} seconds"
+
+    @property
+    def watermark(self) -> str:
+        return f"{self.watermark_seconds} seconds"
+
 
 @dataclass(frozen=True)
 class Tier:

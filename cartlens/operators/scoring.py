@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_RULES, DEFAULT_WINDOW, ScoreRules, WindowSpec
@@ -23,7 +23,7 @@ SCORED_COLUMNS = (
 )
 
 
-def processing_time(now: _dt.datetime | None = None):
+def processing_time(now: _dt.datetime | None = None) -> Column:
     """The run's processing time: ``now`` when given, else the clock.
 
     ``current_timestamp()`` is one value per query, and per micro-batch in a
