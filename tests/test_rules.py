@@ -164,3 +164,21 @@ def test_batch_plan_has_one_exchange_and_no_python(spark):
     plan = scoring.score_abandonment(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_window_size_is_a_parameter(spark):
+    from cartlens.config import WindowSpec
+    from cartlens.operators.windows import window_features
+
+    bodies = [
+        {"event_time": "2024-01-01 10:01:00 UTC", "event_type": "cart", "user_id": "w", "user_session": "w", "price": "1"},
+        {"event_time": "2024-01-01 10:07:00 UTC", "event_type": "cart", "user_id": "w", "user_session": "w", "price": "2"},
+    ]
+    stamp = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(None, json.dumps(b).encode(), "clickstream", 0, i, stamp, 0) for i, b in enumerate(bodies)]
+    events = parse_messages(spark.createDataFrame(rows, TOPIC_RECORD))
+    five = window_features(events).collect()
+    ten = window_features(events, window=WindowSpec(size_seconds=600, watermark_seconds=300)).collect()
+    assert sorted(r.cart_count for r in five) == [1, 1]
+    assert [(r.cart_count, r.total_cart_value) for r in ten] == [(2, 3.0)]
+    assert ten[0].window_end - ten[0].window_start == dt.timedelta(minutes=10)
