@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.config import DEFAULT_WINDOW, WindowSpec
+from cartlens.config import DEFAULT_WINDOW, MESSAGE_FIELDS, WindowSpec
+from cartlens.functions.money import price_float
 from cartlens.functions.time import parse_event_time, window_start_of
 from cartlens.operators.lineage import cut_lineage
+from cartlens.schemas import PAYLOAD
 
 
 def quarantine_messages(parsed: DataFrame) -> DataFrame:
@@ -23,6 +25,29 @@ def quarantine_messages(parsed: DataFrame) -> DataFrame:
     )
 
 
+def message_mismatches(lines: DataFrame) -> DataFrame:
+    """Fields of each line that its ``message`` does not carry through unchanged.
+
+    ``lines`` holds the log's text fields and the message sent for them. The
+    message is parsed with the consumer's seven-field schema; one row per
+    line and field whose text differs, or whose event time or price parses
+    differently on the two sides: (log_line, field, sent, received).
+    """
+    payload = F.from_json("message", PAYLOAD)
+    got = {f: payload.getField(f) for f in MESSAGE_FIELDS}
+    checks = [(f, F.col(f), got[f]) for f in MESSAGE_FIELDS] + [
+        ("event_ts", parse_event_time("event_time").cast("string"), parse_event_time(got["event_time"]).cast("string")),
+        ("price_value", price_float("price").cast("string"), price_float(got["price"]).cast("string")),
+    ]
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("field"), a.alias("sent"), b.alias("received")) for name, a, b in checks]
+    )
+    differing = F.filter(pairs, lambda p: ~p["sent"].eqNullSafe(p["received"]))
+    return lines.select("log_line", F.explode(differing).alias("d")).select(
+        "log_line", "d.field", "d.sent", "d.received"
+    )
+
+
 def quarantine_log_lines(log: DataFrame) -> DataFrame:
     """Event-log lines whose time gives no instant, with the time text unchanged."""
     return log.where(parse_event_time("event_time").isNull()).select("log_line", "event_time")

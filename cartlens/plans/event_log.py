@@ -12,7 +12,7 @@ from cartlens.functions.time import parse_event_time
 from cartlens.operators import audit, report, scoring, windows
 from cartlens.operators.ordering import first_by_key
 from cartlens.plans.tables import shop_events
-from cartlens.sources.event_log import encode_messages
+from cartlens.sources.event_log import encode_messages, message_body
 from cartlens.sources.sinks import publish_in_time_slices, publish_to_kafka, write_side_table
 from cartlens.sources.event_log import scan_event_log as _scan
 
@@ -72,6 +72,16 @@ def publish_event_log(
     return encode_messages(first_by_key(shop_events(spark, data_dir), "log_line", limit))
 
 
+def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields the consumer would read differently from what the producer sent; normally none.
+
+    Every log line is encoded as the producer sends it and parsed back with
+    the consumer's seven-field schema: (log_line, field, sent, received).
+    """
+    lines = _scan(shop_events(spark, data_dir)).withColumn("message", message_body())
+    return audit.message_mismatches(lines)
+
+
 def publish_full_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer's messages for every line of the log."""
     return encode_messages(shop_events(spark, data_dir))
@@ -85,6 +95,7 @@ __all__ = [
     "publish_event_log",
     "publish_full_event_log",
     "publish_in_time_slices",
+    "publish_round_trip",
     "publish_to_kafka",
     "quarantine_bad_log_lines",
     "scan_event_log",

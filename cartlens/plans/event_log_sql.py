@@ -35,3 +35,16 @@ BAD_TIME_LINES_SQL = f"""
 SELECT log_line, event_time FROM shop_events WHERE ({event_ts_sql("event_time")}) IS NULL"""
 
 LOG_SCORED_HEADLINES_SQL = SCORED_HEADLINES_SQL.replace(SCORED_CARTS_SQL, LOG_SCORED_CARTS_SQL, 1)
+
+# Every field reads back as sent, so no line is listed.
+ROUND_TRIP_MISMATCHES_SQL = f"""
+WITH sent AS ({LOG_TEXT_ROWS_SQL}),
+back AS (
+  SELECT *, to_json(struct_pack({", ".join(f"{f} := {f}" for f in LOG_FIELDS)})) AS message FROM sent
+), fields AS (
+  SELECT log_line, field, sent, received FROM back,
+  LATERAL (VALUES {", ".join(f"('{f}', {f}, json_extract_string(message, '$.{f}'))" for f in (
+      "event_time", "event_type", "product_id", "category_code", "user_id", "user_session", "price"))})
+    AS t(field, sent, received)
+)
+SELECT log_line, field, sent, received FROM fields WHERE sent IS DISTINCT FROM received"""

@@ -41,11 +41,15 @@ def scan_event_log(log: DataFrame) -> DataFrame:
     return log.select("log_line", *[as_text(f) for f in LOG_FIELDS])
 
 
+def message_body() -> Column:
+    """The producer's JSON object of a line's nine text fields, nulls sent as ``""``."""
+    return F.to_json(F.struct(*[as_text(f) for f in LOG_FIELDS]))
+
+
 def encode_messages(log: DataFrame) -> DataFrame:
     """The producer's message for each line: a JSON object of the nine text fields.
 
     Empty or null fields are sent as ``""`` so no JSON null appears; text is
     unchanged. Messages carry no key.
     """
-    body = F.to_json(F.struct(*[as_text(f) for f in LOG_FIELDS]))
-    return log.select("log_line", body.alias("value"))
+    return log.select("log_line", message_body().alias("value"))

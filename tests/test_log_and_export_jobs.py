@@ -51,6 +51,7 @@ CASES = [
     (exports.committed_report, esql.COMMITTED_HEADLINES_SQL, None),
     (exports.committed_segment_counts, esql.COMMITTED_SEGMENT_TOTALS_SQL, None),
     (event_log.event_log_report, lsql.LOG_SCORED_HEADLINES_SQL, None),
+    (event_log.publish_round_trip, lsql.ROUND_TRIP_MISMATCHES_SQL, None),
 ]
 
 
@@ -120,3 +121,22 @@ def test_redeliveries_split_values_that_share_a_digest_length(spark):
     ]
     out = redeliveries(spark.createDataFrame(rows, TOPIC_RECORD), max_broadcast=0).collect()
     assert [(r.first_partition, r.first_offset, r.value, r.copies) for r in out] == [(1, 0, "ping", 3)]
+
+
+def test_round_trip_reports_a_field_the_consumer_reads_differently(spark):
+    """Made-up lines whose messages are altered in transit show up field by field."""
+    from pyspark.sql import functions as F
+
+    from cartlens.operators.audit import message_mismatches
+    from cartlens.sources.event_log import message_body, scan_event_log
+
+    lines = scan_event_log(spark.createDataFrame(
+        [(1, "2024-03-01 10:00:00 UTC", "cart", "1", "2", None, "b", "9.99", "u", "s"),
+         (2, "2024-03-01 10:00:00 UTC", "view", "1", "2", "c", "b", "5.00", "v", "t")],
+        "log_line bigint, " + ", ".join(f"{f} string" for f in LOG_FIELDS),
+    ))
+    message = message_body()
+    altered = F.when(F.col("log_line") == 1, F.regexp_replace(message, '"9.99"', '"9.990"')).otherwise(message)
+    out = {(r.log_line, r.field, r.sent, r.received) for r in message_mismatches(lines.withColumn("message", altered)).collect()}
+    assert out == {(1, "price", "9.99", "9.990")}
+    assert message_mismatches(lines.withColumn("message", message)).count() == 0
