@@ -113,6 +113,20 @@ def write_csv_stream(
 _NEVER = "\u0000"
 
 
+def watermark_drops(query: StreamingQuery) -> list[tuple[int, str | None, int]]:
+    """Rows each recent micro-batch dropped as late: (batch id, watermark, rows dropped).
+
+    Read from the query's progress reports, which Spark keeps for the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches.
+    """
+    out = []
+    for progress in query.recentProgress:
+        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
+        watermark = (progress.get("eventTime") or {}).get("watermark")
+        out.append((progress["batchId"], watermark, dropped))
+    return out
+
+
 def read_csv_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows a CSV file sink has committed; uncommitted part files are ignored.
 

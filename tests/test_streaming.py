@@ -95,12 +95,9 @@ def test_emission_sequence(spark):
         offset += len(events)
     query = _run(spark, source, f"{base}/out", f"{base}/ck")
     assert _emitted(spark, f"{base}/out") == EXPECTED
-    dropped = sum(
-        op.get("numRowsDroppedByWatermark", 0)
-        for p in query.recentProgress
-        for op in p["stateOperators"]
-    )
-    assert dropped == 2
+    drops = jobs.watermark_drops(query)
+    assert sum(n for _, _, n in drops) == 2
+    assert [n for _, _, n in drops if n] == [2], "both late rows fall in one batch"
 
 
 def test_restart_loses_and_repeats_nothing(spark):
