@@ -34,6 +34,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
         p = sub.add_parser(name, help=f"run the {name} stream")
         p.add_argument("--output", required=True)
         p.add_argument("--checkpoint", required=True)
+        p.add_argument(
+            "--available-now",
+            action="store_true",
+            help="process what has arrived, close what the watermark allows, then stop",
+        )
         _topic_args(p)
 
     p = sub.add_parser("dashboard", help="print the dashboard's tables")
@@ -63,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
             bootstrap_servers=args.servers,
             topic_folder=args.topic_folder,
             topic=args.topic,
+            available_now=args.available_now,
         )
         query.awaitTermination()
     else:

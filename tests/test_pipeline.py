@@ -57,3 +57,5 @@ def test_command_line_parses_each_program():
     assert parse_args(["producer", "--log", "x.csv", "--topic-folder", "t"]).limit == 1_000_000
     assert parse_args(["scorer", "--output", "o", "--checkpoint", "c", "--servers", "h:9092"]).servers == "h:9092"
     assert parse_args(["dashboard", "--exports", "e"]).program == "dashboard"
+    backfill = parse_args(["detector", "--output", "o", "--checkpoint", "c", "--topic-folder", "t", "--available-now"])
+    assert backfill.available_now and backfill.topic_folder == "t"
