@@ -10,20 +10,26 @@ from cartlens.schemas import EVENT_LOG, EVENT_LOG_CSV
 
 
 def read_event_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV log with its header, every field as text.
+    """Read the CSV log with its header, every field as text, fields taken by header name.
 
-    No type is inferred. ``log_line`` is an id that rises in file order within
-    each file (Spark splits a file into ordered ranges), which is the only
-    order a distributed CSV scan can offer.
+    No type is inferred. Columns may come in any order; other columns are
+    ignored and a missing one reads as null. ``log_line`` is an id that rises
+    in file order within each file (Spark splits a file into ordered ranges),
+    which is the only order a distributed CSV scan can offer.
     """
     rows = (
-        spark.read.schema(EVENT_LOG_CSV)
-        .option("header", "true")
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return rows.select(F.monotonically_increasing_id().alias("log_line"), *LOG_FIELDS)
+    present = set(rows.columns)
+    fields = [
+        F.col(f"`{name}`") if name in present else F.lit(None).cast(EVENT_LOG_CSV[name].dataType).alias(name)
+        for name in LOG_FIELDS
+    ]
+    return rows.select(F.monotonically_increasing_id().alias("log_line"), *fields)
 
 
 def read_event_log_table(spark: SparkSession, path: str) -> DataFrame:

@@ -116,6 +116,20 @@ def test_csv_log_reader_keeps_text(spark):
     assert rows[0].log_line < rows[1].log_line
 
 
+def test_csv_log_columns_are_taken_by_header_name(spark):
+    from cartlens.sources.event_log import read_event_log_csv, scan_event_log
+
+    folder = tempfile.mkdtemp(prefix="cartlens-log-", dir="/tmp")
+    path = os.path.join(folder, "log.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("user_id,event_type,event_time,extra,price,user_session,product_id\n")
+        f.write("u1,cart,2024-03-01 00:00:01 UTC,x,12.50,s1,7\n")
+    row = scan_event_log(read_event_log_csv(spark, path)).collect()[0]
+    assert (row.user_id, row.event_type, row.price, row.user_session) == ("u1", "cart", "12.50", "s1")
+    assert row.event_time == "2024-03-01 00:00:01 UTC"
+    assert row.brand == "" and row.category_code == ""
+
+
 def test_publish_in_time_slices_writes_ascending_folders(spark, sf0001):
     from cartlens.plans.event_log import publish_full_event_log, publish_in_time_slices
     from cartlens.plans.tables import shop_events
