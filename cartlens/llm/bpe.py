@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -30,9 +31,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.llm.batches import each_text
+
 SHORT = 48
-#: Pieces that a task remembers; beyond it starts afresh, to bound its memory.
-REMEMBERED = 800_000
+#: Stretches of text that a task remembers; further ones are forgotten after use.
+REMEMBERED = 300_000
+#: Characters whose new pieces are encoded together.
+TOGETHER = 1_000_000
 NEVER = np.int32(2**31 - 1)
 
 #: The split of byte-level BPE into pieces that merges never cross.
@@ -77,10 +82,7 @@ class Vocabulary:
         }
         order = np.argsort(pairs)
         self.pairs, self.pair_ranks, self.made = pairs[order], order.astype(np.int32), made
-        self.forget()
-
-    def forget(self) -> None:
-        """Start the store of encoded stretches afresh, with the special tokens alone."""
+        #: Packed ids of stretches; frequent ones come early and stay.
         self.known = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -166,7 +168,7 @@ class Vocabulary:
         for s, ws in split.items():
             self.known[s] = b"".join([ids[w] for w in ws])
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
+    def encode_batch(self, texts: Iterable[str]) -> list[bytes]:
         """Packed ids of each text. Texts are taken in groups, so that few stretches are in memory."""
         out: list[bytes] = []
         group: list[list[str]] = []
@@ -175,13 +177,13 @@ class Vocabulary:
             if text is not None:
                 group.append(self.stretches(text))
                 held += len(text)
-            if held > 4_000_000 or text is None:
+            if held > TOGETHER or text is None:
                 new = {s for stretches in group for s in stretches if s not in self.known}
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.forget()
-                    new = {s for stretches in group for s in stretches if s not in self.known}
                 self.learn(new)
                 out += [b"".join(map(self.known.__getitem__, stretches)) for stretches in group]
+                if len(self.known) > REMEMBERED:
+                    for s in new:
+                        del self.known[s]
                 group, held = [], 0
         return out
 
@@ -218,13 +220,13 @@ class BytePairCodec:
 
         @F.arrow_udf(T.BinaryType())
         def encode(texts: pa.Array) -> pa.Array:
-            filled = [t or "" for t in texts.to_pylist()]
-            return pa.array(vocabulary(source.value).encode_batch(filled), pa.binary())
+            ids = vocabulary(source.value).encode_batch(each_text(texts))
+            return pa.array(ids, pa.binary())
 
         @F.arrow_udf(T.StringType())
         def decode(ids: pa.Array) -> pa.Array:
             words = vocabulary(source.value)
-            return pa.array([words.decode(i or b"") for i in ids.to_pylist()], pa.string())
+            return pa.array([words.decode(i.as_py() or b"") for i in ids], pa.string())
 
         self._encode, self._decode = encode, decode
 

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import bpe, exact_dedup, mixing, pii, repetition, secrets, simhash
+from cartlens.llm.batches import use_small_batches
 from cartlens.llm.spans import span_summary
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents, to be read by Python workers in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 

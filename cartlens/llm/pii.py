@@ -23,6 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.llm.batches import each_text
 from cartlens.llm.spans import SPAN
 
 KINDS = ("email", "ip", "card", "phone")
@@ -218,8 +219,8 @@ ARROW_SPAN = pa.struct(
 def _spans(texts: pa.Array) -> pa.Array:
     return pa.array(
         [
-            [{"kind": KINDS[k], "start": s, "end": e, "base": b} for s, k, e, b in find_spans(t or "")]
-            for t in texts.to_pylist()
+            [{"kind": KINDS[k], "start": s, "end": e, "base": b} for s, k, e, b in find_spans(t)]
+            for t in each_text(texts)
         ],
         pa.list_(ARROW_SPAN),
     )

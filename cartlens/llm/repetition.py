@@ -16,7 +16,7 @@ and are rejected as too short.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -26,9 +26,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.llm.batches import each_text
+
 SYMBOLS = "#*$%&|<>"
 #: Words whose suffixes are sorted together. A longer document is sorted alone.
-TOGETHER = 300_000
+TOGETHER = 100_000
 
 
 @dataclass(frozen=True)
@@ -124,7 +126,7 @@ REPORT = {
 }
 
 
-def _groups(texts: list[str]) -> Iterator[tuple[list[str], list[list[bytes]]]]:
+def _groups(texts: Iterable[str]) -> Iterator[tuple[list[str], list[list[bytes]]]]:
     """The texts with their words, in groups of TOGETHER words or little more."""
     group, words, held = [], [], 0
     for text in texts:
@@ -139,7 +141,7 @@ def _groups(texts: list[str]) -> Iterator[tuple[list[str], list[list[bytes]]]]:
         yield group, words
 
 
-def measure(texts: list[str], repeat_words: int) -> dict[str, list[int]]:
+def measure(texts: Iterable[str], repeat_words: int) -> dict[str, list[int]]:
     """The columns of REPORT for each text."""
     out: dict[str, list[int]] = {name: [] for name in REPORT}
     for group, words in _groups(texts):
@@ -158,7 +160,7 @@ def repetition(text: Column | str, rules: RepetitionRules = RepetitionRules()) -
 
     @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in REPORT]))
     def measured(texts: pa.Array) -> pa.Array:
-        columns = measure([t or "" for t in texts.to_pylist()], rules.repeat_words)
+        columns = measure(each_text(texts), rules.repeat_words)
         return pa.StructArray.from_arrays(
             [pa.array(columns[name], kind) for name, kind in REPORT.items()], names=list(REPORT)
         )

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.llm.batches import each_text
 from cartlens.llm.components import connected_components
 from cartlens.operators.lineage import cut_lineage
 
@@ -58,7 +59,7 @@ def fingerprint(text: Column | str, words: int) -> Column:
 
     @F.arrow_udf(T.LongType())
     def hashed(texts: pa.Array) -> pa.Array:
-        values = np.array([simhash(t or "", words) for t in texts.to_pylist()], np.uint64)
+        values = np.array([simhash(t, words) for t in each_text(texts)], np.uint64)
         return pa.array(values.view(np.int64))
 
     return hashed(text)
