@@ -12,9 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import bpe, exact_dedup, mixing, pii, repetition, secrets, simhash
+from cartlens.llm import bpe, exact_dedup, mixing, passages, pii, quality, repetition, secrets, sequences, simhash
 from cartlens.llm.batches import use_small_batches
 from cartlens.llm.spans import span_summary
+from cartlens.operators.lineage import cut_lineage
+from cartlens.streaming.jobs import shared_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,52 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.taken_words(mixing.mix(documents(spark, data_dir)))
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """Write all documents as packed training sequences and read each one's ids back."""
+    folder = f"{shared_folder(spark, 'sequences')}/files"
+    vocabulary = tokenizer or tokenizer_file("word_bpe_49k.json")
+    index = sequences.write_sequences(documents(spark, data_dir), folder, vocabulary, end_id=1)
+    ids = sequences.stored_ids(folder, "file", "first", "n_tokens")
+    return index.select("doc_id", "start", ids.alias("ids")).select(
+        "doc_id",
+        "start",
+        bpe.count_ids("ids").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents share passages with others, and how many words are repeats?"""
+    folder = f"{shared_folder(spark, 'passages')}/paragraphs"
+    return passages.passages_by_document(
+        passages.shared_passages(documents(spark, data_dir), folder)
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """How likely is each document to be of good quality, by the labelled ones?
+
+    A fifth of the documents, by a checksum of their ids, is held out: their labels are
+    never learnt. Another fifth calibrates the scores.
+    """
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5))
+    texts = documents(spark, data_dir).select("doc_id", fold.alias("fold"), "text")
+    stats = cut_lineage(texts.select("doc_id", "fold", quality.statistics("text").alias("statistics")))
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    labelled = stats.where("fold != 0").join(labels, "doc_id")
+    model = quality.fit_quality(
+        labelled.select(
+            "statistics",
+            F.col("quality").cast("double").alias("label"),
+            (F.col("fold") == 1).alias("calibrates"),
+        )
+    )
+    scored = stats.select("doc_id", (F.col("fold") == 0).alias("held_out"), model.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much does each document repeat itself, and does it stay?"""
     report = documents(spark, data_dir).select("doc_id", repetition.repetition("text").alias("r"))

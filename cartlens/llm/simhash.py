@@ -80,7 +80,9 @@ def close_links(prints: DataFrame, bits: int) -> DataFrame:
     flips = F.array(
         *[F.struct(F.lit(m).alias("mask"), F.lit(d).alias("far")) for m, d in ball(outer)]
     )
-    emitted = prints.select("fingerprint", F.explode(flips).alias("flip")).select(
+    # A few large partitions of small rows would each grow by the size of a ball.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    emitted = prints.repartition(tasks).select("fingerprint", F.explode(flips).alias("flip")).select(
         F.col("fingerprint").bitwiseXOR(F.col("flip.mask")).alias("meeting"),
         "fingerprint",
         (F.col("flip.far") <= inner).alias("near"),
