@@ -3,10 +3,10 @@
 Documents are tokenised in the order of their ids and their ids run on without gaps
 from one to the next, each closed by an end id. A task takes a range of documents and
 writes one Arrow IPC file. Its record batches have two columns of fixed-size lists:
-``ids``, and ``mask``, which is 0 for the padding behind the file's last id. All
-batches but the last hold the same number of sequences, so a reader finds the n-th
-sequence, or any stretch of ids, without reading what is before it, and on a local disk
-without copying.
+``ids``, of 16 bits if the vocabulary allows, and ``mask``, which is false for the padding
+behind the file's last id. All batches but the last hold the same number of sequences, so
+a reader finds the n-th sequence, or any stretch of ids, without reading what is before
+it, and on a local disk without copying.
 
 An index, one row per document, tells each one's file and place. Files are named anew by
 each attempt of a task and only those of successful attempts are in the index, so lost
@@ -43,7 +43,7 @@ SEQUENCE = 2048
 #: Sequences in a record batch, and so in memory at one time.
 PER_BATCH = 64
 #: Words that a task remembers with their ids; further ones are encoded each time.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 
 
 class WordIds(dict[bytes, bytes]):
@@ -60,6 +60,7 @@ class WordIds(dict[bytes, bytes]):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = dict(enumerate(byte_letters()))
+        self.largest_id = max(self.tokenizer.get_vocab().values())
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
@@ -100,39 +101,38 @@ def storage(folder: str) -> tuple[fs.FileSystem, str]:
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them as one Arrow file."""
 
-    def __init__(self, sink: pa.NativeFile, length: int):
+    def __init__(self, sink: pa.NativeFile, length: int, largest_id: int):
         self.length = length
-        lists = pa.list_(pa.uint32(), length), pa.list_(pa.uint8(), length)
+        self.kind = np.uint16 if largest_id < 1 << 16 else np.uint32
+        lists = pa.list_(pa.from_numpy_dtype(self.kind), length), pa.list_(pa.bool_(), length)
         self.schema = pa.schema(list(zip(("ids", "mask"), lists)))
         self.file = pa.ipc.new_file(sink, self.schema)
-        self.waiting: list[np.ndarray] = []
+        self.waiting: list[bytes] = []
         self.held = 0
 
-    def add(self, ids: np.ndarray) -> None:
-        self.waiting.append(ids)
-        self.held += len(ids)
-        if self.held >= self.length * PER_BATCH:
-            self._write(self.length * PER_BATCH)
-
-    def _write(self, size: int) -> None:
-        """Write all full batches of ``size`` ids; what is left waits."""
-        ids = np.concatenate(self.waiting)
-        full = len(ids) // size * size
-        for start in range(0, full, size):
-            self._batch(ids[start : start + size], size)
-        self.waiting, self.held = [ids[full:]], len(ids) - full
+    def add(self, packed: bytes) -> None:
+        """Append ids, packed as unsigned 32-bit integers; full batches are written."""
+        self.waiting.append(packed)
+        self.held += len(packed) // 4
+        size = self.length * PER_BATCH
+        if self.held >= size:
+            ids = np.frombuffer(b"".join(self.waiting), "<u4")
+            full = len(ids) // size * size
+            for start in range(0, full, size):
+                self._batch(ids[start : start + size], size)
+            self.waiting, self.held = [ids[full:].tobytes()], len(ids) - full
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
+        mask = np.arange(len(ids)) < real
         lists = [
             pa.FixedSizeListArray.from_arrays(pa.array(values), self.length)
-            for values in (ids.astype(np.uint32), mask)
+            for values in (ids.astype(self.kind), mask)
         ]
         self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
 
     def close(self) -> None:
         if self.held:
-            ids = np.concatenate(self.waiting)
+            ids = np.frombuffer(b"".join(self.waiting), "<u4")
             self._batch(np.pad(ids, (0, -len(ids) % self.length)), len(ids))
         self.file.close()
 
@@ -150,7 +150,7 @@ class SequenceFile:
     def sequence(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and the mask of the n-th sequence."""
         batch = self.file.get_batch(n // PER_BATCH)
-        return tuple(batch[c][n % PER_BATCH].values.to_numpy() for c in ("ids", "mask"))
+        return tuple(batch[c][n % PER_BATCH].values.to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
 
     def ids(self, first: int, count: int) -> np.ndarray:
         """``count`` ids from the ``first`` one on."""
@@ -189,15 +189,16 @@ def write_sequences(
         words = word_ids(source.value)
         system, path = storage(folder)
         system.create_dir(path, recursive=True)
+        end = end_id.to_bytes(4, "little")
         first = 0
         with system.open_output_stream(f"{path}/{name}") as sink:
-            writer = SequenceWriter(sink, length)
+            writer = SequenceWriter(sink, length, max(end_id, words.largest_id))
             for batch in batches:
                 counts = []
                 for text in each_text(batch.column(1)):
-                    document = np.append(np.frombuffer(words.encode(text), "<u4"), np.uint32(end_id))
-                    writer.add(document)
-                    counts.append(len(document))
+                    ids = words.encode(text) + end
+                    writer.add(ids)
+                    counts.append(len(ids) // 4)
                 ends = first + np.cumsum(counts, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
