@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from cartlens.llm.batches import each_text
 from cartlens.llm.components import connected_components
+from cartlens.operators.lineage import cut_lineage
 
 SHINGLE = 5
 BANDS, ROWS = 3, 2
@@ -86,16 +87,29 @@ def by_paragraph(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, how:
     return how.reduceat(np.append(values, values[:1]), edges)[::2]
 
 
-CONTENT = [("start", "int"), ("end", "int"), ("content", "bigint"), *[(f"band{i}", "int") for i in range(BANDS)]]
-ARROW = {"int": pa.int32(), "bigint": pa.int64()}
+CONTENT = T.StructType(
+    [
+        T.StructField("start", T.IntegerType()),
+        T.StructField("end", T.IntegerType()),
+        T.StructField("content", T.LongType()),
+        *[T.StructField(f"band{i}", T.IntegerType()) for i in range(BANDS)],
+    ]
+)
+SHINGLES = T.StructType(
+    [
+        T.StructField("content", T.LongType()),
+        T.StructField("shingles", T.ArrayType(T.IntegerType())),
+    ]
+)
 
 
-def _lists(counts: list[int], values: pa.Array) -> pa.Array:
-    offsets = np.append(0, np.cumsum(counts, dtype=np.int64)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), values)
+def _column(parts: list[np.ndarray], kind: T.DataType) -> pa.Array:
+    """Values of many texts as one Arrow array; 32-bit columns take the low bits."""
+    values = np.concatenate([np.zeros(0, np.int64), *[part.view(np.int64) for part in parts]])
+    return pa.array(values if kind == T.LongType() else values.astype(np.int32))
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(n, T.LongType() if k == "bigint" else T.IntegerType()) for n, k in CONTENT])))
+@F.arrow_udf(T.ArrayType(CONTENT))
 def _contents(texts: pa.Array) -> pa.Array:
     counts, columns = [], [[] for _ in CONTENT]
     for text in each_text(texts):
@@ -111,16 +125,12 @@ def _contents(texts: pa.Array) -> pa.Array:
         content = by_paragraph(starts, ends, shingles, np.add).view(np.int64)
         for column, values in zip(columns, (starts, ends, content, *bands)):
             column.append(values)
-    flat = [
-        pa.array(np.concatenate(c).astype(np.uint32).view(np.int32) if k == "int" else np.concatenate(c))
-        if c
-        else pa.array([], ARROW[k])
-        for c, (_, k) in zip(columns, CONTENT)
-    ]
-    return _lists(counts, pa.StructArray.from_arrays(flat, names=[n for n, _ in CONTENT]))
+    flat = [_column(parts, field.dataType) for parts, field in zip(columns, CONTENT)]
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(flat, names=CONTENT.names))
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("content", T.LongType()), T.StructField("shingles", T.ArrayType(T.IntegerType()))])))
+@F.arrow_udf(T.ArrayType(SHINGLES))
 def _shingles(texts: pa.Array) -> pa.Array:
     rows = []
     for text in each_text(texts):
@@ -139,7 +149,9 @@ def _shingles(texts: pa.Array) -> pa.Array:
 
 def colliding(contents: DataFrame) -> DataFrame:
     """Pairs (a, b) of contents that share a band: each with the least one there."""
-    keys = F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key")) for i in range(BANDS)])
+    keys = F.array(
+        *[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key")) for i in range(BANDS)]
+    )
     rows = contents.select("content", F.explode(keys).alias("at"))
     least = F.min("content").over(W.partitionBy("at"))
     return rows.select(least.alias("a"), F.col("content").alias("b")).where("a < b").distinct()
@@ -168,22 +180,28 @@ def shared_passages(
     text: str = "text",
     rules: PassageRules = PassageRules(),
 ) -> DataFrame:
-    """(doc_id, start, end, first_id, repeated): one row per shared paragraph in a passage.
+    """(doc_id, row, run, start, end, first_id, repeated): one row per shared paragraph in a passage.
 
     ``start`` and ``end`` count words. ``repeated`` is false in the document that keeps its
     passage, ``first_id``. ``folder`` is one that all executors share; the table of
     paragraphs is written there once.
     """
     spark = docs.sparkSession
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), _contents(text).alias("p"))
-    found.select("doc_id", "row", F.explode("p").alias("p")).select("doc_id", "row", "p.*").write.parquet(folder)
+    found = docs.select(
+        F.col(doc_id).alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"),
+        _contents(text).alias("found"),
+    )
+    each = found.select("doc_id", "row", F.explode("found").alias("p"))
+    each.select("doc_id", "row", "p.*").write.parquet(folder)
     places = spark.read.parquet(folder)
     contents = places.groupBy("content").agg(
         F.min("doc_id").alias("first_id"),
         F.count(F.lit(1)).alias("copies"),
         *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)],
     )
-    links = similar(docs, text, colliding(contents), rules.similarity)
+    pairs = cut_lineage(colliding(contents))  # needed twice, and much smaller than what makes it
+    links = similar(docs, text, pairs, rules.similarity)
     classes = connected_components(links)
     known = contents.join(classes.toDF("content", "class"), "content", "left").where(
         "copies > 1 or class is not null"
@@ -197,10 +215,10 @@ def shared_passages(
     hits = places.select("doc_id", "row", "start", "end", "content").join(shared, "content")
     runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
     length = F.sum(F.col("end") - F.col("start")).over(W.partitionBy("row", "run"))
-    return (
-        runs.withColumn("length", length)
-        .where(F.col("length") >= rules.least_words)
-        .select("doc_id", "row", "run", "start", "end", "first_id", (~F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("repeated"))
+    long_enough = runs.withColumn("length", length).where(F.col("length") >= rules.least_words)
+    repeated = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    return long_enough.select(
+        "doc_id", "row", "run", "start", "end", "first_id", repeated.alias("repeated")
     )
 
 
