@@ -1,8 +1,10 @@
-"""Handing long texts to Python workers a few at a time, so that their memory stays small."""
+"""Handing long texts to Python workers, a few at a time so that their memory stays small."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -13,9 +15,17 @@ AT_ONCE = 200
 BATCH_ROWS = "1000"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Set the session's Arrow batches to a size for whole documents."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Set the session's Arrow batches to a size for whole documents, and let workers import this.
+
+    Workers look for the package where it was imported here. On a cluster without that
+    folder it comes with ``--py-files`` or an installation.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    environment = spark.sparkContext.environment
+    home = str(Path(__file__).resolve().parents[2])
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p and p != home]
+    environment["PYTHONPATH"] = os.pathsep.join([home, *paths])
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

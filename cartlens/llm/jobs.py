@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import bpe, exact_dedup, mixing, passages, pii, quality, repetition, secrets, sequences, simhash
-from cartlens.llm.batches import use_small_batches
+from cartlens.llm.batches import prepare_workers
 from cartlens.llm.spans import span_summary
 from cartlens.operators.lineage import cut_lineage
 from cartlens.streaming.jobs import shared_folder
@@ -21,7 +21,7 @@ from cartlens.streaming.jobs import shared_folder
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents, to be read by Python workers in small batches."""
-    use_small_batches(spark)
+    prepare_workers(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 

@@ -41,8 +41,8 @@ class PassageRules:
     similarity: float = 0.8
     #: Words in neighbouring shared paragraphs. At both ends of a passage the paragraphs that
     #: reach beyond it are lost, so a passage of 50 words shows some 25 of them,
-    #: and 10 or more in 99 cases of 100.
-    least_words: int = 10
+    #: and 15 or more in 98 cases of 100.
+    least_words: int = 15
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -197,17 +197,24 @@ def shared_passages(
     places = spark.read.parquet(folder)
     contents = places.groupBy("content").agg(
         F.min("doc_id").alias("first_id"),
-        F.count(F.lit(1)).alias("copies"),
+        F.min("row").alias("low"),
+        F.max("row").alias("high"),
         *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)],
     )
     pairs = cut_lineage(colliding(contents))  # needed twice, and much smaller than what makes it
     links = similar(docs, text, pairs, rules.similarity)
     classes = connected_components(links)
     known = contents.join(classes.toDF("content", "class"), "content", "left").where(
-        "copies > 1 or class is not null"
+        "low < high or class is not null"
+    )
+    known = known.withColumn("class", F.coalesce("class", "content"))
+    # A class within one document is its own repetition, not a shared passage.
+    firsts = (
+        known.groupBy("class")
+        .agg(F.min("first_id").alias("first_id"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("low < high")
+        .select("class", "first_id")
     )
-    known = known.select("content", "first_id", F.coalesce("class", "content").alias("class"))
-    firsts = known.groupBy("class").agg(F.min("first_id").alias("first_id"))
     shared = known.select("content", "class").join(firsts, "class").drop("class")
     # A document's shared paragraphs, joined where one begins at the end of another.
     order = W.partitionBy("row").orderBy("start")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import exact_dedup, mixing, repetition, simhash
-from cartlens.llm.batches import use_small_batches
+from cartlens.llm.batches import prepare_workers
 from cartlens.llm.bpe import BytePairCodec, count_ids
 from cartlens.llm.jobs import documents, tokenizer_file
 from cartlens.streaming.jobs import shared_folder
@@ -42,13 +42,14 @@ def chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are long enough and don't repeat themselves too much."""
-    use_small_batches(spark)
+    prepare_workers(spark)
     report = docs.select(F.struct("*").alias("doc"), repetition.repetition("text").alias("report"))
     return report.where(repetition.is_kept(F.col("report"))).select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts."""
+    prepare_workers(spark)
     rows = named(docs)
     found = exact_dedup.exact_duplicates(rows, doc_id="id")
     return chosen(rows, found.where("kept").select("doc_id"))
@@ -56,7 +57,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id."""
-    use_small_batches(spark)
+    prepare_workers(spark)
     rows = named(docs)
     found = simhash.near_duplicates(rows, doc_id="id", words=3, bits=2)
     return chosen(rows, found.where("doc_id = component_id").select("doc_id"))
@@ -85,7 +86,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (unsigned 32-bit, little end first) and their number."""
-    use_small_batches(spark)
+    prepare_workers(spark)
     codec = BytePairCodec(spark, tokenizer_file("byte_bpe_50k.json"))
     encoded = docs.select("doc_id", "source", codec.encode("text").alias("ids"))
     return encoded.select("doc_id", "source", count_ids("ids").alias("n_tokens"), "ids")
