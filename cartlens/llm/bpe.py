@@ -226,7 +226,7 @@ class BytePairCodec:
         @F.arrow_udf(T.StringType())
         def decode(ids: pa.Array) -> pa.Array:
             words = vocabulary(source.value)
-            return pa.array([words.decode(i.as_py() or b"") for i in ids], pa.string())
+            return pa.array([words.decode(i.as_py()) for i in ids], pa.string())
 
         self._encode, self._decode = encode, decode
 
@@ -235,8 +235,12 @@ class BytePairCodec:
         return self._encode(text)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of packed token ids; bytes that form no character become U+FFFD."""
-        return self._decode(ids)
+        """The text of packed token ids; bytes that form no character become U+FFFD.
+
+        The coalesce keeps Spark from nesting this in ``encode``, which would then run again
+        for every other use of the ids.
+        """
+        return self._decode(F.coalesce(ids, F.lit(b"")))
 
 
 def count_ids(ids: Column | str) -> Column:
