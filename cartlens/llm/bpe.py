@@ -226,9 +226,18 @@ class BytePairCodec:
         @F.arrow_udf(T.StringType())
         def decode(ids: pa.Array) -> pa.Array:
             words = vocabulary(source.value)
-            return pa.array([words.decode(i.as_py()) for i in ids], pa.string())
+            return pa.array([words.decode(i.as_py() or b"") for i in ids], pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf(
+            T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("text", T.StringType())])
+        )
+        def both(texts: pa.Array) -> pa.Array:
+            words = vocabulary(source.value)
+            ids = words.encode_batch(each_text(texts))
+            back = pa.array(map(words.decode, ids), pa.string())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], names=["ids", "text"])
+
+        self._encode, self._decode, self._both = encode, decode, both
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of a text column."""
@@ -237,10 +246,13 @@ class BytePairCodec:
     def decode(self, ids: Column | str) -> Column:
         """The text of packed token ids; bytes that form no character become U+FFFD.
 
-        The coalesce keeps Spark from nesting this in ``encode``, which would then run again
-        for every other use of the ids.
+        For texts that are encoded in the same plan, ``round_trip`` does both in one pass.
         """
-        return self._decode(F.coalesce(ids, F.lit(b"")))
+        return self._decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct (ids, text): the packed ids of a text, and the text that they decode to."""
+        return self._both(text)
 
 
 def count_ids(ids: Column | str) -> Column:

@@ -45,12 +45,12 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode each document with a byte-level vocabulary, decode it again, and hash both."""
     codec = bpe.BytePairCodec(spark, vocabulary or tokenizer_file("byte_bpe_50k.json"))
-    encoded = documents(spark, data_dir).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = documents(spark, data_dir).select("doc_id", codec.round_trip("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        bpe.count_ids("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        bpe.count_ids("coded.ids").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

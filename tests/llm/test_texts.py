@@ -102,7 +102,10 @@ def test_token_ids_equal_the_library(spark):
     texts += [*ODD, "ab" * 2000, "don't <|endoftext|> stop"]
     codec = bpe.BytePairCodec(spark, path)
     rows = frame(spark, texts).select("doc_id", codec.encode("text").alias("ids"))
+    both = frame(spark, texts).select("doc_id", codec.round_trip("text").alias("both")).collect()
+    round_trips = {r.doc_id: (r.both.ids, r.both.text) for r in both}
     for row in rows.withColumn("back", codec.decode("ids")).collect():
+        assert round_trips[row.doc_id] == (row.ids, row.back)
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
         assert row.back == text
