@@ -18,7 +18,7 @@ from cartlens.operators import report
 from cartlens.plans.tables import export_files, sink_manifest
 from cartlens.sources import exports as ex
 
-LATEST = DEFAULT_REPORT.latest_files or 100
+LATEST = DEFAULT_REPORT.latest_files
 
 
 def list_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def list_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.with_file_count(ex.list_exports(export_files(spark, data_dir)))
 
 
-def latest_exports(spark: SparkSession, data_dir: str, n: int = LATEST) -> DataFrame:
+def latest_exports(spark: SparkSession, data_dir: str, n: int | None = LATEST) -> DataFrame:
     """The ``n`` newest CSV files with their rank, 1 for the newest."""
     return ex.latest_exports(export_files(spark, data_dir), n)
 
@@ -36,7 +36,7 @@ def scan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ex.scan_exports(export_files(spark, data_dir))
 
 
-def scan_latest_exports(spark: SparkSession, data_dir: str, n: int = LATEST) -> DataFrame:
+def scan_latest_exports(spark: SparkSession, data_dir: str, n: int | None = LATEST) -> DataFrame:
     """The dashboard's input: good lines of the ``n`` newest files."""
     return ex.scan_latest_exports(export_files(spark, data_dir), n)
 

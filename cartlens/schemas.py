@@ -28,12 +28,8 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
-# The fixed JSON payload schema, plus the column that catches bad records.
-CORRUPT_FIELD = "_corrupt_record"
-PAYLOAD = T.StructType(
-    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# The fixed JSON payload schema.
+PAYLOAD = T.StructType([T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS])
 
 # A file as the binaryFile source lists it.
 BINARY_FILE = T.StructType(

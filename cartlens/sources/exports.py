@@ -24,12 +24,13 @@ from cartlens.schemas import BINARY_FILE
 CSV_SUFFIX = ".csv"
 
 # One CSV field: double-quoted with "" as an escaped quote, or bare text
-# without commas or quotes.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-LINE_PATTERN = "^" + ",".join(f"({FIELD})" for _ in EXPORT_COLUMNS) + "$"
+# without commas or quotes. Possessive, so a field of any length is matched in
+# a loop and an unclosed quote fails without backtracking or deep recursion.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+LINE_PATTERN = "^" + ",".join(f"({FIELD})" for _ in EXPORT_COLUMNS) + r"\z"
 # The same field, followed by its separator or the end of the line.
-FIELD_TOKEN = f"({FIELD})(?:,|$)"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+FIELD_TOKEN = rf"({FIELD})(?:,|\z)"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 # Broadcast the commit log's paths only when a bounded count proves at most
 # this many (about 50 MB of path text); beyond it the join shuffles instead.
@@ -90,14 +91,15 @@ def with_file_count(listing: DataFrame) -> DataFrame:
     return listing.withColumn("file_count", listing.agg(F.count(F.lit(1))).scalar())
 
 
-def latest_exports(files: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` newest CSV files, newest first; equal times rank by path.
+def latest_exports(files: DataFrame, n: int | None = 100) -> DataFrame:
+    """The ``n`` newest CSV files, newest first; equal times rank by path. None ranks every file.
 
     A top-n sort keeps at most ``n`` rows per partition before one small
     merge, so only ``n`` rows are ranked together.
     """
     order = [F.col("modification_time").desc(), F.col("path").asc()]
-    top = list_exports(files).orderBy(*order).limit(n)
+    listing = list_exports(files)
+    top = listing if n is None else listing.orderBy(*order).limit(n)
     rank = F.row_number().over(Window.orderBy(*order))
     return top.withColumn("rank", rank.cast("int"))
 
@@ -109,7 +111,7 @@ def latest_paths(files: DataFrame, n: int = 100) -> list[str]:
 
 def unquote(field: Column) -> Column:
     """Strip enclosing double quotes and undo ``""`` escapes; bare text is unchanged."""
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -202,12 +204,14 @@ def scan_exports(files: DataFrame) -> DataFrame:
     return parse_export_files(csv_files(files))
 
 
-def scan_latest_exports(files: DataFrame, n: int = 100) -> DataFrame:
+def scan_latest_exports(files: DataFrame, n: int | None = 100) -> DataFrame:
     """Good lines of the ``n`` newest CSV files: list first, then read only those files.
 
     Empty and bad files keep their slots, so fewer than ``n`` files may give
-    rows. An empty folder gives no rows.
+    rows. An empty folder gives no rows. None reads every file.
     """
+    if n is None:
+        return scan_exports(files)
     chosen = latest_paths(files, n)
     return parse_export_files(csv_files(files).where(F.col("path").isin(chosen)))
 

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.config import MESSAGE_FIELDS, TOPIC
 from cartlens.functions.money import price_float
 from cartlens.functions.time import parse_event_time
-from cartlens.schemas import CORRUPT_FIELD, PAYLOAD, TOPIC_RECORD
+from cartlens.schemas import PAYLOAD, TOPIC_RECORD
+
+# JSON as its standard has it: no single quotes and no bare NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -81,15 +85,20 @@ def parse_messages(records: DataFrame) -> DataFrame:
     are ignored. When the value is null, not JSON, cut short or not an
     object, all seven fields are null. ``parsed`` tells an object that parsed
     apart from one that did not, for the quarantine.
+
+    Spark's parser stops after the first value, so text behind an object would
+    pass. As an array's only item an object cannot have any. The fields come out
+    of a generator, which keeps later filters from repeating the parse.
     """
-    payload = F.from_json(
-        F.col("raw"), PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    )
-    decoded = decode_payload(records).withColumn("payload", payload)
-    parsed = F.col("payload").isNotNull() & F.col(f"payload.{CORRUPT_FIELD}").isNull()
-    fields = [F.when(parsed, F.col(f"payload.{name}")).alias(name) for name in MESSAGE_FIELDS]
+    listed = F.concat(F.lit("["), F.col("raw"), F.lit("]"))
+    items = F.from_json(listed, T.ArrayType(PAYLOAD), STRICT_JSON)
+    decoded = decode_payload(records).withColumn("items", items)
+    alone = F.when(F.size("items") == 1, F.col("items"))
+    parsed = F.coalesce((F.size("items") == 1) & F.get("items", F.lit(0)).isNotNull(), F.lit(False))
     return (
-        decoded.select("partition", "offset", "timestamp", "raw", parsed.alias("parsed"), *fields)
+        decoded.select(
+            "partition", "offset", "timestamp", "raw", parsed.alias("parsed"), F.inline_outer(alone)
+        )
         .withColumn("event_ts", parse_event_time("event_time"))
         .withColumn("price_value", price_float("price"))
     )

@@ -32,6 +32,13 @@ SCORER_TRIGGER = "5 seconds"
 # Text layout of timestamps in the CSV exports: 2024-03-01T10:00:00.000Z.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
+# Text goes out as it is: outer spaces stay, and a quote is doubled, as the report's parser reads it.
+CSV_TEXT = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+}
+
 
 def shared_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, under the cluster's checkpoint folder.
@@ -96,6 +103,7 @@ def write_csv_stream(
         .option("header", "true")
         .option("timeZone", "UTC")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .options(**CSV_TEXT)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
@@ -138,6 +146,8 @@ def read_csv_output(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", "true")
         .option("timeZone", "UTC")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .options(**CSV_TEXT)
+        .option("multiLine", "true")  # a quoted id may hold a line break
         .option("nullValue", _NEVER)
         .csv(path)
     )

@@ -108,7 +108,9 @@ def start_report_refresh(
         row.write.mode("overwrite").parquet(f"{figures}/batch_id={batch_id}")
         finished["batch"] = batch_id
 
-    writer = files.writeStream.foreachBatch(refresh).option(
+    # Bodies are read for the newest files alone, so the stream itself carries none.
+    listing = files.select("path", "modificationTime", "length")
+    writer = listing.writeStream.foreachBatch(refresh).option(
         "checkpointLocation", f"{work_dir}/checkpoint"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
