@@ -253,7 +253,7 @@ def mix(
     each = placed.select(
         "doc_id", "row", "size", "source_size", "target", "origin",
         F.explode_outer(F.filter(copies, lambda c: c["taken"] > 0)).alias("c"),
-    ).select("*", "c.copy", F.coalesce("c.taken", F.lit(0)).alias("words"), "c.block")
+    ).select("*", "c.copy", F.coalesce("c.taken", F.lit(0)).alias("words"), "c.block")
     dealt = each.join(shard_blocks(targets, rules), ["origin", "block"], "left")
     turn = F.xxhash64("row", "copy", "shard", F.lit(rules.seed)).alias("turn")
     return dealt.select(

@@ -45,7 +45,7 @@ FOREIGN = re.compile(f"[Ͱ-ԯ٠-٩۰-۹०-९！-～{ZERO_WIDTH}]")
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
-}  # fmt: off
+}
 _WORD = "|".join(DIGIT_WORDS)
 #: Fewer spelled digits in a row are prose; the shortest phone number has ten digits.
 SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ -](?:{_WORD})){{3,}}\b", re.I)

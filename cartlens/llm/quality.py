@@ -46,7 +46,7 @@ CHARACTERS = {
 STATISTICS = (
     *CHARACTERS, "words", "word_length", "distinct_words", "commonest_word", "short_words",
     "repeated_lines", "doubled_words",
-)
+)
 GROUPS = np.stack([np.isin(np.arange(256), list(chars)) for chars in CHARACTERS.values()], axis=1)
 
 
