@@ -28,7 +28,7 @@ def test_only_whole_json_objects_parse(spark):
     bad = [
         GOOD + " more", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ',"x":{}', GOOD[:-4], "{'user_id':'u'}",
         '{"price":NaN}', "ping", "5", "null", "[]", "", None,
-    ]
+    ]
     rows = parse_messages(records(spark, [GOOD, f" {GOOD}\n", *bad])).orderBy("offset").collect()
     assert len(rows) == len(bad) + 2
     assert [r.parsed for r in rows] == [True, True] + [False] * len(bad)
