@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
     p = sub.add_parser("dashboard", help="print the dashboard's tables")
     p.add_argument("--exports", required=True, help="the scorer's export folder")
+    p.add_argument("--every", type=float, help="print again after this many seconds, until stopped")
     return parser.parse_args(argv)
 
 
@@ -72,9 +74,13 @@ def main(argv: list[str] | None = None) -> int:
         )
         query.awaitTermination()
     else:
-        for name, table in live.dashboard(spark, args.exports).items():
-            print(f"== {name}")
-            table.show(20, truncate=False)
+        while True:
+            for name, table in live.dashboard(spark, args.exports).items():
+                print(f"== {name}")
+                table.show(20, truncate=False)
+            if not args.every:
+                break
+            time.sleep(args.every)
     return 0
 
 

@@ -27,6 +27,7 @@ from cartlens.sources.event_log import encode_messages, read_event_log_csv
 from cartlens.sources.sinks import publish_to_kafka
 from cartlens.sources.topic import stream_topic_dump, subscribe
 from cartlens.streaming import jobs
+from cartlens.streaming.report import read_file_bodies
 
 
 def topic_records(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -129,7 +130,12 @@ def dashboard(
     """
     clock = now or _dt.datetime.now(_dt.timezone.utc)
     files = ex.read_export_folder(spark, export_folder)
-    rows = ex.scan_latest_exports(files, spec.latest_files) if spec.latest_files else ex.scan_exports(files)
+    if spec.latest_files:
+        # Spark's file source opens every listed file before a filter on its path applies.
+        chosen = ex.latest_paths(files, spec.latest_files)
+        rows = ex.parse_export_files(read_file_bodies(spark, chosen))
+    else:
+        rows = ex.scan_exports(files)
     tables = report.dashboard_tables(rows, now=clock, spec=spec)
     file_count = ex.list_exports(files).agg(F.count(F.lit(1))).scalar()
     tables["headline"] = tables["headline"].withColumn("file_count", file_count)

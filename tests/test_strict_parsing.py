@@ -5,12 +5,16 @@ All messages and ids here are made up for the tests.
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.config import MESSAGE_FIELDS
+from cartlens.config import DEFAULT_REPORT, MESSAGE_FIELDS
 from cartlens.functions.time import parse_event_time, parse_export_time
 from cartlens.operators import windows
+from cartlens.plans import live
 from cartlens.schemas import BINARY_FILE, TOPIC_RECORD
 from cartlens.sources import exports
 from cartlens.sources.topic import parse_messages
@@ -72,3 +76,20 @@ def test_the_csv_sink_keeps_ids(spark, tmp_path):
     jobs.write_csv_stream(stream, out, str(tmp_path / "ck"), available_now=True).awaitTermination()
     rows = jobs.read_csv_output(spark, out, "n int, id string").orderBy("n").collect()
     assert [r.id for r in rows] == ids
+
+
+def test_dashboard_opens_only_the_newest_files(spark, tmp_path):
+    """Old files past the limit aren't read, so one that is too large does no harm."""
+    line = "2024-03-01T10:00:00.000Z,u,s,1,2,3.5,60,2024-03-01T10:20:00.000Z"
+    for name, size, age in (("old", 5000, 100), ("new", 1, 200)):
+        path = tmp_path / f"{name}.csv"
+        path.write_text("\n".join(["header"] + [line] * size))
+        os.utime(path, (age, age))
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "1000")
+    try:
+        tables = live.dashboard(spark, str(tmp_path), spec=replace(DEFAULT_REPORT, latest_files=1))
+        row = tables["headline"].first()
+    finally:
+        spark.conf.unset(limit)
+    assert (row.abandonment_count, row.file_count) == (1, 2)
