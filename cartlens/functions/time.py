@@ -76,3 +76,8 @@ def window_start_of(ts: Column | str, size_seconds: int) -> Column:
     size = size_seconds * 1_000_000
     micros = F.unix_micros(_col(ts))
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86_400)).cast("int"))

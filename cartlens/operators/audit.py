@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_WINDOW, MESSAGE_FIELDS, WindowSpec
 from cartlens.functions.money import price_float
-from cartlens.functions.time import parse_event_time, window_start_of
+from cartlens.functions.time import parse_event_time, utc_day, window_end, window_start_of
 from cartlens.operators.lineage import cut_lineage
 from cartlens.schemas import PAYLOAD
 
@@ -79,7 +79,8 @@ def redeliveries(records: DataFrame, *, max_broadcast: int = MAX_BROADCAST_DIGES
         F.sha2(F.col("value"), 256).alias("digest"),
         F.length("value").alias("size"),
     )
-    repeated = (
+    # Written once: both the size check and the join use it.
+    repeated = cut_lineage(
         valued.groupBy("digest", "size")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
@@ -102,48 +103,97 @@ def redeliveries(records: DataFrame, *, max_broadcast: int = MAX_BROADCAST_DIGES
     )
 
 
-def late_events(
+# Arrival times are summed per slot of this many seconds to find where late events can be.
+ARRIVAL_SLOT = 60
+
+
+def late_arrivals(
     parsed: DataFrame,
     *,
     window: WindowSpec = DEFAULT_WINDOW,
     chunks: int | None = None,
 ) -> DataFrame:
-    """Messages a watermark of ``window.watermark`` drops, judged one message at a time.
-
-    Messages are taken in arrival order (timestamp, partition, offset). A
-    message is late when the latest event time of all earlier messages,
-    minus the watermark delay, is at or past the end of its window.
-
-    The running maximum over the whole topic is computed without moving
-    the topic into one task: range partitioning cuts the arrival order into
-    ``chunks`` contiguous, evenly sized pieces, written once so that every
-    step sees the same pieces; each piece's maximum is one row, so the prefix
-    maximum over pieces is a small table; within a piece a window function
-    finishes the running maximum.
+    """The rows of :func:`late_events` with each message's ``timestamp``.
+
+    The running maximum over the whole topic is found without sorting the topic.
+    First each minute of arrivals gives its earliest and latest event time, and a
+    running maximum over these few rows tells what was seen before each minute.
+    Only minutes that can hold a late event are then looked at, and in them only
+    messages that may be late or that raise the maximum. These are cut into
+    ``chunks`` contiguous, evenly sized pieces, however many share one minute; a
+    prefix maximum over pieces and one within each piece settle them. The narrow
+    rows are written once before and after the cut, so that every step sees the same.
     """
     spark = parsed.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["timestamp", "partition", "offset"]
+    delay = F.expr(f"INTERVAL {window.watermark_seconds} SECONDS")
+
+    def end_of_window(time: str) -> Column:
+        return window_end(window_start_of(time, window.size_seconds), window.size_seconds)
+
+    slot = F.floor(F.unix_seconds("timestamp") / ARRIVAL_SLOT)
+    timed = parsed.where(F.col("event_ts").isNotNull()).select(*order, "event_ts", slot.alias("slot"))
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (
+        timed.groupBy("slot")
+        .agg(F.min("event_ts").alias("first"), F.max("event_ts").alias("last"))
+        .withColumn("seen_before", F.max("last").over(earlier))
+        .withColumn("reach", F.greatest("seen_before", "last") - delay)
+        .where(end_of_window("first") <= F.col("reach"))
+        .select("slot", "seen_before", "reach")
+    )
+    raises = F.col("seen_before").isNull() | (F.col("event_ts") > F.col("seen_before"))
+    undecided = cut_lineage(
+        timed.join(slots, "slot")
+        .where(raises | (end_of_window("event_ts") <= F.col("reach")))
+        .select(*order, "event_ts", "seen_before")
+    )
     arrivals = cut_lineage(
-        parsed.select(*order, "event_ts")
-        .repartitionByRange(n, *order)
-        .withColumn("chunk", F.spark_partition_id())
+        undecided.repartitionByRange(n, *order).withColumn("chunk", F.spark_partition_id())
     )
     chunk_max = arrivals.groupBy("chunk").agg(F.max("event_ts").alias("chunk_max"))
     before = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunk_max.select("chunk", F.max("chunk_max").over(before).alias("prior_max"))
     within = Window.partitionBy("chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = (
+    latest_seen = F.greatest("seen_before", "prior_max", F.max("event_ts").over(within))
+    return (
         arrivals.join(F.broadcast(prior), "chunk")
-        .withColumn("local_max", F.max("event_ts").over(within))
-        .withColumn("latest_seen", F.greatest("prior_max", "local_max"))
+        .withColumn("watermark", latest_seen - delay)
+        .select(*order, "event_ts", end_of_window("event_ts").alias("window_end"), "watermark")
+        .where(F.col("window_end") <= F.col("watermark"))
     )
-    watermark = F.col("latest_seen") - F.expr(f"INTERVAL {window.watermark_seconds} SECONDS")
-    end = window_start_of("event_ts", window.size_seconds) + F.expr(
-        f"INTERVAL {window.size_seconds} SECONDS"
+
+
+def late_events(
+    parsed: DataFrame,
+    *,
+    window: WindowSpec = DEFAULT_WINDOW,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Messages a watermark of ``window.watermark`` drops, judged one message at a time.
+
+    Messages are taken in arrival order (timestamp, partition, offset). A
+    message is late when the latest event time of all earlier messages,
+    minus the watermark delay, is at or past the end of its window.
+    """
+    return late_arrivals(parsed, window=window, chunks=chunks).drop("timestamp")
+
+
+def message_account(parsed: DataFrame, late: DataFrame) -> DataFrame:
+    """What became of the messages of each UTC day: unparsed, without a time, late or on time.
+
+    ``late`` holds one row with a ``timestamp`` per late message. Copies count each time.
+    """
+    unusable = F.col("event_ts").isNull()
+    counts = parsed.groupBy(utc_day("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(unusable & ~F.col("parsed")).alias("unparsed"),
+        F.count_if(unusable & F.col("parsed")).alias("bad_time"),
     )
-    return (
-        seen.where(F.col("event_ts").isNotNull() & F.col("latest_seen").isNotNull())
-        .select("partition", "offset", "event_ts", end.alias("window_end"), watermark.alias("watermark"))
-        .where(F.col("window_end") <= F.col("watermark"))
+    late_counts = late.groupBy(utc_day("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    late_count = F.coalesce("n", F.lit(0))
+    on_time = F.col("messages") - F.col("unparsed") - F.col("bad_time") - late_count
+    return counts.join(late_counts, "day", "left").select(
+        "day", "messages", "unparsed", "bad_time", late_count.alias("late"), on_time.alias("on_time")
     )

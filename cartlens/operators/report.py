@@ -9,12 +9,20 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.config import DEFAULT_REPORT, REPORT_NOW, ReportSpec, Segments, Whales
+from cartlens.config import (
+    DEFAULT_REPORT,
+    DEFAULT_WINDOW,
+    REPORT_NOW,
+    ReportSpec,
+    Segments,
+    Whales,
+    WindowSpec,
+)
 from cartlens.functions.scoring import in_segment, is_hot, is_whale, segment
-from cartlens.functions.time import second_of_minute, seconds_between
+from cartlens.functions.time import second_of_minute, seconds_between, utc_day, window_end
 
 VALUE = "total_cart_value"
 SCORE = "propensity_score"
@@ -190,6 +198,70 @@ def scored_report(scored: DataFrame, spec: ReportSpec = DEFAULT_REPORT) -> DataF
     )
 
 
+def export_delay_by_day(rows: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """Per UTC day of export, the delay from the end of a cart's window to its export, in seconds.
+
+    The median and the 95th percentile are delays that occur: the smallest that 50%
+    or 95% of the day's rows do not exceed. Rows are counted per delay, and a running
+    count over whole seconds of delay finds the second that holds each percentile;
+    only within it are single delays ranked. No task sorts the rows of a day.
+    """
+    delay = F.unix_micros("processed_at") - F.unix_micros(window_end("window_start", window.size_seconds))
+    delays = (
+        rows.select(utc_day("processed_at").alias("day"), delay.alias("delay"))
+        .groupBy("day", "delay")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("second", F.floor(F.col("delay") / 1_000_000))
+    )
+    day = Window.partitionBy("day")
+    running = day.orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seconds = (
+        delays.groupBy("day", "second")
+        .agg(F.sum("n").alias("in_second"), F.max("delay").alias("longest"))
+        .select(
+            "day",
+            "second",
+            (F.sum("in_second").over(running) - F.col("in_second")).alias("before"),
+            F.sum("in_second").over(day).alias("carts"),
+            F.max("longest").over(day).alias("max_delay"),
+        )
+    )
+    ranked = Window.partitionBy("day", "second").orderBy("delay")
+    reached = F.col("before") + F.sum("n").over(ranked)
+
+    def percentile(percent: int) -> Column:
+        enough = F.col("reached") * 100 >= F.col("carts") * percent
+        return F.min(F.when(enough, F.col("delay"))) / 1_000_000
+
+    return (
+        delays.join(seconds, ["day", "second"])
+        .withColumn("reached", reached)
+        .groupBy("day")
+        .agg(
+            F.max("carts").alias("carts"),
+            percentile(50).alias("median_delay"),
+            percentile(95).alias("p95_delay"),
+            (F.max("max_delay") / 1_000_000).alias("max_delay"),
+        )
+    )
+
+
+def revenue_by_day(rows: DataFrame, segments: Segments = Segments()) -> DataFrame:
+    """Per day, the carts, the files they come from, and their total and hot-segment value."""
+    value = F.col(VALUE)
+    per_file = rows.groupBy("day", "path").agg(
+        F.count(F.lit(1)).alias("n"),
+        _sum0(value).alias("value"),
+        _sum0(F.when(is_hot(F.col(SCORE), segments), value)).alias("hot_value"),
+    )
+    return per_file.groupBy("day").agg(
+        F.sum("n").alias("carts"),
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("value").alias("revenue_at_risk"),
+        F.sum("hot_value").alias("recoverable_revenue"),
+    )
+
+
 def dashboard_tables(
     rows: DataFrame, *, now: _dt.datetime = REPORT_NOW, spec: ReportSpec = DEFAULT_REPORT
 ) -> dict[str, DataFrame]:

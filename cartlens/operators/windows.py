@@ -14,7 +14,7 @@ emits it once (append mode).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.config import CART, DEFAULT_WINDOW, PURCHASE, VIEW, WindowSpec
@@ -29,6 +29,7 @@ def window_features(
     value_type: str = "double",
     window: WindowSpec = DEFAULT_WINDOW,
     watermark: bool = False,
+    more: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Count carts, views and purchases and sum cart value per window, user and session.
 
@@ -37,8 +38,10 @@ def window_features(
     Event types match as exact text; other types count nowhere but still
     make their group exist. The cart value sums ``value_col`` over cart events,
     skipping nulls, while every other event adds 0, so it is null only when
-    all events of the group are carts without a price.
+    all events of the group are carts without a price. ``more`` adds aggregates
+    of the group's events by name.
     """
+    more = more or {}
     timed = events.where(F.col("event_ts").isNotNull())
     if watermark:
         timed = timed.withWatermark("event_ts", window.watermark)
@@ -51,6 +54,7 @@ def window_features(
         F.count_if(kind == F.lit(VIEW)).alias("view_count"),
         F.count_if(kind == F.lit(PURCHASE)).alias("purchase_count"),
         F.sum(cart_value).alias("total_cart_value"),
+        *[column.alias(name) for name, column in more.items()],
     )
     return grouped.select(
         F.col("window.start").alias("window_start"),
@@ -60,12 +64,18 @@ def window_features(
         "view_count",
         "purchase_count",
         "total_cart_value",
+        *more,
     )
 
 
+def is_abandoned() -> Column:
+    """True for a group with at least one cart and no purchase in the same window."""
+    return (F.col("cart_count") >= 1) & (F.col("purchase_count") == 0)
+
+
 def filter_abandoned(features: DataFrame) -> DataFrame:
     """Groups with at least one cart and no purchase in the same window."""
-    return features.where((F.col("cart_count") >= 1) & (F.col("purchase_count") == 0))
+    return features.where(is_abandoned())
 
 
 def project_abandoned(features: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from cartlens.config import DEFAULT_REPORT, REPORT_NOW, ReportSpec
 from cartlens.operators import report
 from cartlens.plans.tables import export_files, sink_manifest
 from cartlens.sources import exports as ex
+from cartlens.sources.archive import archive_exports as add_to_archive
+from cartlens.sources.archive import read_archive
+from cartlens.streaming.jobs import shared_folder
 
 LATEST = DEFAULT_REPORT.latest_files
 
@@ -172,3 +175,19 @@ def committed_report(
     rows = ex.scan_exports(files)
     file_count = files.agg(F.count(F.lit(1))).scalar()
     return report.headline_figures(rows, now=now).withColumn("file_count", file_count)
+
+
+def archive_exports(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """Compact the committed export files into one table by day; return each day's figures.
+
+    Give the same ``archive`` folder each time to add only the files that are new since.
+    """
+    folder = archive or shared_folder(spark, "archive")
+    files = ex.committed_files(export_files(spark, data_dir), sink_manifest(spark, data_dir))
+    add_to_archive(files, folder)
+    return report.revenue_by_day(read_archive(spark, folder))
+
+
+def export_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorer's real delay per day, from the end of a cart's window to its export."""
+    return report.export_delay_by_day(committed_exports(spark, data_dir))

@@ -187,3 +187,19 @@ COMMITTED_HEADLINES_SQL = headline_sql(
     COMMITTED_EXPORT_ROWS_SQL,
     "SELECT count(*) FROM export_files WHERE path IN (SELECT path FROM sink_manifest)",
 )
+
+REVENUE_BY_DAY_SQL = f"""
+SELECT CAST(window_start AS DATE) AS day, count(*) AS carts, count(DISTINCT path) AS file_count,
+       coalesce(sum(total_cart_value), 0)::DOUBLE AS revenue_at_risk,
+       coalesce(sum(total_cart_value) FILTER (WHERE {_HOT}), 0)::DOUBLE AS recoverable_revenue
+FROM ({COMMITTED_EXPORT_ROWS_SQL}) GROUP BY day"""
+
+EXPORT_DELAY_SQL = f"""
+WITH d AS (
+  SELECT CAST(processed_at AS DATE) AS day,
+         (epoch_us(processed_at) - epoch_us(window_start) - 300000000) / 1e6 AS delay
+  FROM ({COMMITTED_EXPORT_ROWS_SQL})
+)
+SELECT day, count(*) AS carts, quantile_disc(delay, 0.5) AS median_delay,
+       quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay
+FROM d GROUP BY day"""

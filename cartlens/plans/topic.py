@@ -10,14 +10,30 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_RULES, ScoreRules
 from cartlens.functions.money import price_cents
-from cartlens.operators import audit, report, scoring, windows
+from cartlens.operators import audit, outcomes, report, scoring, windows
 from cartlens.plans.tables import topic_messages
 from cartlens.sources.sinks import write_side_table
 from cartlens.sources.topic import PARSED_COLUMNS
 from cartlens.sources.topic import parse_messages as _parse
+from cartlens.streaming.jobs import shared_folder
+
+# What scoring, the quarantine and the late-event audit need of a parsed message.
+ACCOUNTED_COLUMNS = (
+    "partition",
+    "offset",
+    "timestamp",
+    "raw",
+    "parsed",
+    "event_type",
+    "user_id",
+    "user_session",
+    "event_ts",
+    "price_value",
+)
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +100,56 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.late_events(parsed_events(spark, data_dir))
 
 
+def score_with_side_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Score the topic, record what cannot count, and say what became of each day's messages.
+
+    Writes the tables ``scored``, ``quarantined`` and ``late`` to ``folder`` (a new
+    shared one by default). Messages are parsed once, into the table ``events``.
+    """
+    target = folder or shared_folder(spark, "backfill")
+    parsed = parsed_events(spark, data_dir)
+    raw = F.when(F.col("event_ts").isNull(), F.col("raw")).alias("raw")
+    kept = [raw if name == "raw" else name for name in ACCOUNTED_COLUMNS]
+    write_side_table(parsed.select(*kept), f"{target}/events")
+    events = spark.read.parquet(f"{target}/events")
+    write_side_table(scoring.score_abandonment(events), f"{target}/scored")
+    write_side_table(audit.quarantine_messages(events), f"{target}/quarantined")
+    write_side_table(audit.late_arrivals(events), f"{target}/late")
+    return audit.message_account(events, spark.read.parquet(f"{target}/late"))
+
+
+def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products are put into carts and left there, how often and for what value?"""
+    return outcomes.abandoned_products(parsed_events(spark, data_dir))
+
+
+def score_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the abandoned carts at each score did their user buy something after?"""
+    return outcomes.score_conversion(outcomes.cart_outcomes(parsed_events(spark, data_dir)))
+
+
+def recovery_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose abandoned carts are still unbought, and what are they worth?"""
+    return outcomes.recovery_list(outcomes.cart_outcomes(parsed_events(spark, data_dir)))
+
+
 __all__ = [
+    "abandoned_products",
     "detect_abandonment",
     "late_event_audit",
     "parse_messages",
     "parsed_events",
     "quarantine_bad_messages",
+    "recovery_list",
     "redelivery_audit",
     "score_abandonment",
     "score_abandonment_exact_money",
     "score_and_report",
+    "score_conversion",
     "score_distribution",
+    "score_with_side_tables",
     "window_features",
     "write_side_table",
 ]

@@ -151,21 +151,67 @@ SELECT o.partition AS first_partition, o."offset" AS first_offset,
        coalesce(try(decode(c.value)), CAST(c.value AS VARCHAR)) AS value, c.copies
 FROM copies c JOIN ordered o ON o.value = c.value AND o.rn = 1"""
 
-LATE_EVENTS_SQL = (
+# Late messages with their send time, as CTEs ending in `late`.
+LATE_EVENTS_CTE = (
     PARSED_MESSAGES_CTE
     + """, seen AS (
-  SELECT partition, "offset", event_ts,
+  SELECT partition, "offset", "timestamp", event_ts,
          max(event_ts) OVER (ORDER BY "timestamp", partition, "offset"
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
   FROM events
 ), judged AS (
-  SELECT partition, "offset", event_ts,
+  SELECT partition, "offset", "timestamp", event_ts,
          make_timestamp(epoch_us(event_ts) - epoch_us(event_ts) % 300000000) + INTERVAL 5 MINUTE AS window_end,
          latest - INTERVAL 10 MINUTE AS watermark
   FROM seen WHERE event_ts IS NOT NULL AND latest IS NOT NULL
+), late AS (
+  SELECT * FROM judged WHERE window_end <= watermark
+)"""
+)
+
+LATE_EVENTS_SQL = LATE_EVENTS_CTE + """
+SELECT partition, "offset", event_ts, window_end, watermark FROM late"""
+
+MESSAGE_ACCOUNT_SQL = LATE_EVENTS_CTE + """, fates AS (
+  SELECT "timestamp", parsed, event_ts IS NULL AS unusable, 0 AS late FROM events
+  UNION ALL SELECT "timestamp", NULL, NULL, 1 FROM late
 )
-SELECT * FROM judged WHERE window_end <= watermark"""
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) FILTER (WHERE late = 0) AS messages,
+       count(*) FILTER (WHERE unusable AND NOT parsed) AS unparsed,
+       count(*) FILTER (WHERE unusable AND parsed) AS bad_time,
+       count(*) FILTER (WHERE late = 1) AS late,
+       count(*) FILTER (WHERE late = 0 AND NOT unusable) - count(*) FILTER (WHERE late = 1) AS on_time
+FROM fates GROUP BY day"""
+
+ABANDONED_PRODUCTS_SQL = PARSED_MESSAGES_CTE + window_features_cte() + """, carts AS (
+  SELECT e.product_id, CAST(e.price_value AS DOUBLE) AS price, f.purchase_count = 0 AS abandoned
+  FROM events e JOIN features f
+    ON f.window_start = make_timestamp(epoch_us(e.event_ts) - epoch_us(e.event_ts) % 300000000)
+   AND f.user_id IS NOT DISTINCT FROM e.user_id AND f.user_session IS NOT DISTINCT FROM e.user_session
+  WHERE e.event_type = 'cart'
 )
+SELECT product_id, count(*) AS cart_count, count(*) FILTER (WHERE abandoned) AS abandoned_count,
+       coalesce(sum(price) FILTER (WHERE abandoned), 0) AS abandoned_value
+FROM carts GROUP BY product_id"""
+
+# Scored carts of named users, each with whether a purchase of theirs followed.
+_CART_OUTCOMES_SQL = f"""
+SELECT s.*, EXISTS (
+  SELECT 1 FROM ({PARSED_MESSAGES_SQL}) p
+  WHERE p.event_type = 'purchase' AND p.user_id = s.user_id AND p.event_ts >= s.window_start
+) AS converted
+FROM ({SCORED_CARTS_SQL}) s WHERE s.user_id <> ''"""
+
+SCORE_CONVERSION_SQL = f"""
+SELECT propensity_score, count(*) AS carts, count(*) FILTER (WHERE converted) AS converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+FROM ({_CART_OUTCOMES_SQL}) GROUP BY propensity_score"""
+
+RECOVERY_LIST_SQL = f"""
+SELECT user_id, count(*) AS open_carts, coalesce(sum(total_cart_value), 0) AS open_value,
+       max(propensity_score) AS best_score, max(window_start) AS last_window_start
+FROM ({_CART_OUTCOMES_SQL}) WHERE NOT converted GROUP BY user_id"""
 
 
 def price_cents_sql(col: str) -> str:

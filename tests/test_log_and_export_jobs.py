@@ -50,6 +50,8 @@ CASES = [
     (exports.abandonment_report, esql.NEWEST_HEADLINES_SQL, None),
     (exports.committed_report, esql.COMMITTED_HEADLINES_SQL, None),
     (exports.committed_segment_counts, esql.COMMITTED_SEGMENT_TOTALS_SQL, None),
+    (exports.archive_exports, esql.REVENUE_BY_DAY_SQL, None),
+    (exports.export_delay_by_day, esql.EXPORT_DELAY_SQL, None),
     (event_log.event_log_report, lsql.LOG_SCORED_HEADLINES_SQL, None),
     (event_log.publish_round_trip, lsql.ROUND_TRIP_MISMATCHES_SQL, None),
 ]

@@ -28,6 +28,10 @@ CASES = [
     (topic.quarantine_bad_messages, sql.BAD_MESSAGES_SQL, None),
     (topic.redelivery_audit, sql.REDELIVERED_VALUES_SQL, None),
     (topic.late_event_audit, sql.LATE_EVENTS_SQL, None),
+    (topic.score_with_side_tables, sql.MESSAGE_ACCOUNT_SQL, None),
+    (topic.abandoned_products, sql.ABANDONED_PRODUCTS_SQL, None),
+    (topic.score_conversion, sql.SCORE_CONVERSION_SQL, None),
+    (topic.recovery_list, sql.RECOVERY_LIST_SQL, None),
     (topic.score_abandonment_exact_money, sql.EXACT_SCORED_CARTS_SQL, SCORED_NO_CLOCK),
 ]
 
