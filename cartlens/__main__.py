@@ -40,11 +40,17 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
             action="store_true",
             help="process what has arrived, close what the watermark allows, then stop",
         )
+        p.add_argument(
+            "--batch-limit",
+            type=int,
+            help="most messages (with --topic-folder: files) a micro-batch takes, to work off a backlog",
+        )
         _topic_args(p)
 
     p = sub.add_parser("dashboard", help="print the dashboard's tables")
     p.add_argument("--exports", required=True, help="the scorer's export folder")
     p.add_argument("--every", type=float, help="print again after this many seconds, until stopped")
+    p.add_argument("--tables", help="keep the tables current in this folder as files arrive, until stopped")
     return parser.parse_args(argv)
 
 
@@ -70,9 +76,12 @@ def main(argv: list[str] | None = None) -> int:
             bootstrap_servers=args.servers,
             topic_folder=args.topic_folder,
             topic=args.topic,
+            batch_limit=args.batch_limit,
             available_now=args.available_now,
         )
         query.awaitTermination()
+    elif args.tables:
+        live.live_dashboard(spark, args.exports, args.tables).awaitTermination()
     else:
         while True:
             for name, table in live.dashboard(spark, args.exports).items():

@@ -13,7 +13,7 @@ from cartlens.operators import audit, report, scoring, windows
 from cartlens.operators.ordering import first_by_key
 from cartlens.plans.tables import shop_events
 from cartlens.sources.event_log import encode_messages, message_body
-from cartlens.sources.sinks import publish_in_time_slices, publish_to_kafka, write_side_table
+from cartlens.sources.sinks import publish_to_kafka, write_side_table
 from cartlens.sources.event_log import scan_event_log as _scan
 
 
@@ -94,7 +94,6 @@ __all__ = [
     "log_events",
     "publish_event_log",
     "publish_full_event_log",
-    "publish_in_time_slices",
     "publish_round_trip",
     "publish_to_kafka",
     "quarantine_bad_log_lines",

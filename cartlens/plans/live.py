@@ -3,7 +3,8 @@
 - ``producer``: event log (CSV) -> the first ``limit`` lines -> JSON messages -> topic.
 - ``detector``: topic -> abandoned carts of each closed window -> CSV folder.
 - ``scorer``: topic -> scored abandoned carts every 5 seconds -> CSV export folder.
-- ``dashboard``: export folder -> the dashboard's tables over the newest 100 files.
+- ``dashboard``: export folder -> the dashboard's tables over the newest 100 files, once
+  or (``live_dashboard``) as files arrive.
 
 The topic is a Kafka cluster when ``bootstrap_servers`` is given, and
 otherwise a folder of Parquet files in the Kafka record layout, which the
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,14 +29,19 @@ from cartlens.sources.event_log import encode_messages, read_event_log_csv
 from cartlens.sources.sinks import publish_to_kafka
 from cartlens.sources.topic import stream_topic_dump, subscribe
 from cartlens.streaming import jobs
-from cartlens.streaming.report import read_file_bodies
+from cartlens.streaming.report import (
+    all_tables,
+    read_file_bodies,
+    start_report_refresh,
+    stream_export_folder,
+)
 
 
-def topic_records(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
+def topic_records(messages: DataFrame, topic: str = TOPIC, first_offset: int = 0) -> DataFrame:
     """Messages as topic records: no key, the partition they were written from, dense offsets.
 
-    Offsets count from 0 within each partition in write order, as a broker
-    assigns them; the timestamp is the send time.
+    Offsets count from ``first_offset`` within each partition in write order, as a
+    broker assigns them; the timestamp is the send time.
     """
     partition = F.spark_partition_id()
     offset = F.monotonically_increasing_id() - F.shiftleft(partition.cast("bigint"), 33)
@@ -43,12 +50,24 @@ def topic_records(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         partition.alias("partition"),
-        offset.alias("offset"),
+        (offset + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     ).select(*TOPIC_RECORD.fieldNames())
 
 
+def next_offset(spark: SparkSession, topic_folder: str) -> int:
+    """The first offset that no partition of the topic folder has used; 0 for a new folder."""
+    try:
+        records = spark.read.schema(TOPIC_RECORD).parquet(topic_folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = records.agg(F.max("offset")).collect()[0][0]
+    return 0 if last is None else last + 1
+
+
 def producer(
     spark: SparkSession,
     log_path: str,
@@ -72,17 +91,24 @@ def producer(
     if bootstrap_servers:
         publish_to_kafka(messages, bootstrap_servers, topic)
     else:
-        topic_records(messages, topic).write.mode("append").parquet(topic_folder)
+        records = topic_records(messages, topic, next_offset(spark, topic_folder))
+        records.write.mode("append").parquet(topic_folder)
     return sent.get["messages"]
 
 
 def _records(
-    spark: SparkSession, bootstrap_servers: str | None, topic_folder: str | None, topic: str
+    spark: SparkSession,
+    bootstrap_servers: str | None,
+    topic_folder: str | None,
+    topic: str,
+    batch_limit: int | None,
 ) -> DataFrame:
+    """The topic as a stream of at most ``batch_limit`` messages (a folder: files) a micro-batch."""
     if bootstrap_servers:
-        return subscribe(spark, bootstrap_servers, topic)
+        limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else None
+        return subscribe(spark, bootstrap_servers, topic, options=limit)
     if topic_folder:
-        return stream_topic_dump(spark, topic_folder)
+        return stream_topic_dump(spark, topic_folder, max_files_per_trigger=batch_limit)
     raise ValueError("give bootstrap_servers or topic_folder")
 
 
@@ -94,10 +120,11 @@ def detector(
     bootstrap_servers: str | None = None,
     topic_folder: str | None = None,
     topic: str = TOPIC,
+    batch_limit: int | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the detector; it runs micro-batches back to back until stopped."""
-    records = _records(spark, bootstrap_servers, topic_folder, topic)
+    records = _records(spark, bootstrap_servers, topic_folder, topic, batch_limit)
     return jobs.start_detector(records, output, checkpoint, available_now=available_now)
 
 
@@ -109,11 +136,12 @@ def scorer(
     bootstrap_servers: str | None = None,
     topic_folder: str | None = None,
     topic: str = TOPIC,
+    batch_limit: int | None = None,
     trigger: str = jobs.SCORER_TRIGGER,
     available_now: bool = False,
 ) -> StreamingQuery:
     """Start the scorer; it fires a micro-batch every ``trigger`` until stopped."""
-    records = _records(spark, bootstrap_servers, topic_folder, topic)
+    records = _records(spark, bootstrap_servers, topic_folder, topic, batch_limit)
     return jobs.start_scorer(records, output, checkpoint, trigger=trigger, available_now=available_now)
 
 
@@ -140,3 +168,9 @@ def dashboard(
     file_count = ex.list_exports(files).agg(F.count(F.lit(1))).scalar()
     tables["headline"] = tables["headline"].withColumn("file_count", file_count)
     return tables
+
+
+def live_dashboard(spark: SparkSession, export_folder: str, tables_folder: str) -> StreamingQuery:
+    """Keep all dashboard tables current in ``tables_folder``, every 2 seconds while files arrive."""
+    files = stream_export_folder(spark, export_folder)
+    return start_report_refresh(files, tables_folder, tables=all_tables, now=None)

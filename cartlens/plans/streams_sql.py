@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from cartlens.plans.exports_sql import COMMITTED_EXPORT_ROWS_SQL, NEWEST_HEADLINES_SQL
+from cartlens.plans.exports_sql import (
+    COMMITTED_EXPORT_ROWS_SQL,
+    NEWEST_HEADLINES_SQL,
+    ROWS_PER_SECOND_SQL,
+    SCATTER_POINTS_SQL,
+    SEGMENT_TOTALS_SQL,
+    VALUE_BINS_SQL,
+    WHALE_TABLE_SQL,
+)
 from cartlens.plans.topic_sql import ABANDONED_CARTS_SQL, PARSED_MESSAGES_SQL, SCORED_CARTS_SQL
 
 # The watermark once the whole topic has been read: latest event time minus 10 minutes.
@@ -32,3 +40,13 @@ WHERE s.window_start + INTERVAL 5 MINUTE <= ({FINAL_WATERMARK_SQL})"""
 # Whale alerts of every closed window, without the clock column.
 CLOSED_WHALE_CARTS_SQL = f"""
 SELECT * FROM ({CLOSED_SCORED_CARTS_SQL}) WHERE total_cart_value >= 500 AND propensity_score >= 75"""
+
+# Rows and value of each dashboard table.
+DASHBOARD_TABLES_SQL = f"""
+SELECT 'abandonment_report' AS table_name, count(*) AS row_count, sum(revenue_at_risk) AS value
+FROM ({NEWEST_HEADLINES_SQL})
+UNION ALL SELECT 'segment_counts', count(*), sum(value) FROM ({SEGMENT_TOTALS_SQL})
+UNION ALL SELECT 'engagement_points', count(*), coalesce(sum(total_cart_value), 0) FROM ({SCATTER_POINTS_SQL})
+UNION ALL SELECT 'throughput_by_second', count(*), NULL FROM ({ROWS_PER_SECOND_SQL})
+UNION ALL SELECT 'rank_whales', count(*), coalesce(sum(total_cart_value), 0) FROM ({WHALE_TABLE_SQL})
+UNION ALL SELECT 'cart_value_histogram', count(*), NULL FROM ({VALUE_BINS_SQL})"""

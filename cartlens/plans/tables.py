@@ -13,29 +13,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def too_few_splits(df: DataFrame) -> bool:
-    """True when a scan has fewer splits than the cluster has cores.
-
-    A session that exposes no partition count (Spark Connect) is left as it is.
-    """
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
-def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Give a scan with fewer splits than the cluster has cores one partition per core.
-
-    Parsing JSON and CSV text is CPU-bound and runs in the scan's stage; a
-    table stored as one row group would otherwise be parsed by one task. A
-    large table has far more splits than cores and is left untouched, so it
-    is never shuffled for this; what can move is at most one split per core. For a stream over a stored table, ``scan`` is
-    the same table read as a batch, which tells how it is split.
-    """
-    if too_few_splits(scan if scan is not None else df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+#: Session setting: how many partitions to spread each input table over before it is
+#: parsed. Unset, tables are parsed as they are stored, without a shuffle. It helps where
+#: a table is one small file, which a single task would parse.
+INPUT_PARTITIONS = "spark.cartlens.inputPartitions"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over as many partitions as the session's setting says, if it says so."""
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def shop_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sinks: the clickstream topic, topic files in time slices, and validation side tables."""
+"""Sinks: the clickstream topic and validation side tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.config import PRODUCER_KAFKA_OPTIONS, TOPIC
-from cartlens.functions.time import parse_event_time
 
 
 def publish_to_kafka(
@@ -29,22 +28,6 @@ def publish_to_kafka(
     writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()
 
 
-def publish_in_time_slices(
-    messages: DataFrame,
-    event_time: str,
-    folder: str,
-    *,
-    slice_format: str = "yyyy-MM-dd",
-) -> None:
-    """Write messages as topic files, one folder per event-time slice, oldest first.
-
-    A live consumer sees slices in ascending time, so its watermark does not
-    jump ahead and turn most of the log into late data.
-    """
-    sliced = messages.withColumn("slice", F.date_format(parse_event_time(event_time), slice_format))
-    sliced.write.mode("append").partitionBy("slice").parquet(folder)
-
-
 def write_side_table(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Record a validation table (quarantined messages or lines, late events) as Parquet at ``path``."""
     df.write.mode(mode).parquet(path)

@@ -26,6 +26,10 @@ def test_producer_scorer_dashboard_end_to_end(spark, sf0001):
     sent = live.producer(spark, log_csv, topic_folder=f"{base}/topic", limit=None)
     assert sent == shop_events(spark, sf0001).count()
     records = spark.read.parquet(f"{base}/topic")
+    live.producer(spark, log_csv, topic_folder=f"{base}/twice", limit=20)
+    live.producer(spark, log_csv, topic_folder=f"{base}/twice", limit=20)
+    again = spark.read.parquet(f"{base}/twice")
+    assert again.select("partition", "offset").distinct().count() == again.count() == 40
     assert records.groupBy("partition", "offset").count().where("count > 1").count() == 0
 
     live.scorer(spark, f"{base}/exports", f"{base}/ck", topic_folder=f"{base}/topic", available_now=True).awaitTermination()
@@ -58,4 +62,6 @@ def test_command_line_parses_each_program():
     assert parse_args(["scorer", "--output", "o", "--checkpoint", "c", "--servers", "h:9092"]).servers == "h:9092"
     assert parse_args(["dashboard", "--exports", "e"]).program == "dashboard"
     backfill = parse_args(["detector", "--output", "o", "--checkpoint", "c", "--topic-folder", "t", "--available-now"])
+    limited = ["scorer", "--output", "o", "--checkpoint", "c", "--servers", "h:9092", "--batch-limit", "50000"]
+    assert parse_args(limited).batch_limit == 50_000
     assert backfill.available_now and backfill.topic_folder == "t"

@@ -128,17 +128,3 @@ def test_csv_log_columns_are_taken_by_header_name(spark):
     assert (row.user_id, row.event_type, row.price, row.user_session) == ("u1", "cart", "12.50", "s1")
     assert row.event_time == "2024-03-01 00:00:01 UTC"
     assert row.brand == "" and row.category_code == ""
-
-
-def test_publish_in_time_slices_writes_ascending_folders(spark, sf0001):
-    from cartlens.plans.event_log import publish_full_event_log, publish_in_time_slices
-    from cartlens.plans.tables import shop_events
-
-    folder = tempfile.mkdtemp(prefix="cartlens-slices-", dir="/tmp")
-    log = shop_events(spark, sf0001)
-    messages = publish_full_event_log(spark, sf0001).join(log.select("log_line", "event_time"), "log_line")
-    publish_in_time_slices(messages, "event_time", folder)
-    back = spark.read.parquet(folder)
-    assert back.count() == log.count()
-    slices = sorted(str(r.slice) for r in back.select("slice").distinct().collect() if r.slice)
-    assert slices and all(s.startswith("2024-03") for s in slices)
