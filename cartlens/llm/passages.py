@@ -6,7 +6,9 @@
 2. Paragraphs with the same five-word shingles are one content. Contents get MinHash
    values over their shingles, joined in bands: three bands of two values bring 95% of
    the pairs at a similarity of 0.8 together, and nearly all that are closer.
-3. Colliding contents are joined and their exact Jaccard similarity decides.
+3. Colliding contents are compared with the least one of their band, and the exact Jaccard
+   similarity decides. Where more than two collide, the others also meet by the shingles
+   that similar contents have in common, so none depends on the least one.
 4. Connected contents form a class. Its first document keeps the passage. Neighbouring
    shared paragraphs of a document are one passage, which counts from a least length on.
 
@@ -16,7 +18,9 @@ an id take part, but are never the first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -132,45 +136,116 @@ def _contents(texts: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(SHINGLES))
 def _shingles(texts: pa.Array) -> pa.Array:
-    rows = []
+    counts, contents, sizes, marks = [], [], [], []
     for text in each_text(texts):
         starts, ends, shingles = paragraphs(text)
-        contents = by_paragraph(starts, ends, shingles, np.add).view(np.int64) if len(starts) else []
-        marks = shingles.astype(np.uint32).view(np.int32)
-        rows.append(
-            [
-                {"content": int(c), "shingles": np.unique(marks[a : b - SHINGLE + 1])}
-                for c, a, b in zip(contents, starts, ends)
-            ]
-        )
-    kind = pa.struct([("content", pa.int64()), ("shingles", pa.list_(pa.int32()))])
-    return pa.array(rows, pa.list_(kind))
+        counts.append(len(starts))
+        if not len(starts):
+            continue
+        size = ends - starts - SHINGLE + 1
+        contents.append(by_paragraph(starts, ends, shingles, np.add))
+        sizes.append(size)
+        # The places of all shingles that lie inside a paragraph.
+        inside = np.repeat(starts - np.cumsum(size) + size, size) + np.arange(size.sum())
+        marks.append(shingles[inside])
+    edges = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *sizes]))).astype(np.int32)
+    sets = pa.ListArray.from_arrays(edges, _column(marks, T.IntegerType()))
+    rows = pa.StructArray.from_arrays([_column(contents, T.LongType()), sets], names=SHINGLES.names)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), rows)
 
 
 def colliding(contents: DataFrame) -> DataFrame:
-    """Pairs (a, b) of contents that share a band: each with the least one there."""
+    """Pairs (a, b) of contents that share a band: each with the least one there.
+
+    ``crowded`` tells whether the band holds further contents.
+    """
     keys = F.array(
         *[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key")) for i in range(BANDS)]
     )
     rows = contents.select("content", F.explode(keys).alias("at"))
-    least = F.min("content").over(W.partitionBy("at"))
-    return rows.select(least.alias("a"), F.col("content").alias("b")).where("a < b").distinct()
+    band = W.partitionBy("at")
+    met = rows.select(
+        F.min("content").over(band).alias("a"),
+        F.col("content").alias("b"),
+        (F.count(F.lit(1)).over(band) > 2).alias("crowded"),
+    )
+    return met.where("a < b").groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
+
+
+def cores(shingles: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """(hash, size) of each part of a paragraph that may be all it shares with a similar one.
+
+    ``shingles`` are distinct and in order. A word that differs inside a paragraph costs each
+    side four shingles or more, so short ones can only differ at their ends. Longer ones may
+    also lack one stretch inside.
+    """
+    count = len(shingles)
+    spare = count - ceil(similarity * count - 1e-9)
+    sums = [0, *np.cumsum(mixed(shingles.astype(np.uint64))).tolist()]
+    gap = SHINGLE - 1
+    long = count - gap >= similarity * (count + gap)
+    for front in range(spare + 1):
+        for back in range(spare + 1 - front):
+            end = count - back
+            whole = sums[end] - sums[front]
+            yield whole % 2**64, end - front
+            for lost in range(gap, spare + 1 - front - back) if long else ():
+                for at in range(front + 1, end - lost):
+                    yield (whole - sums[at + lost] + sums[at]) % 2**64, end - front - lost
+
+
+CORE = T.StructType([T.StructField("hash", T.LongType()), T.StructField("size", T.IntegerType())])
+
+
+@F.arrow_udf(T.ArrayType(CORE))
+def _cores(sets: pa.Array, similarity: pa.Array) -> pa.Array:
+    counts, found = [], []
+    for shingles, least in zip(sets, similarity.to_pylist()):
+        marks = shingles.values.to_numpy(zero_copy_only=False)
+        some = list(cores(marks.view(np.uint32), least))
+        counts.append(len(some))
+        found += some
+    hashes, sizes = np.array(found, np.uint64).reshape(-1, 2).T
+    columns = [_column([np.ascontiguousarray(hashes)], T.LongType()), _column([np.ascontiguousarray(sizes)], T.IntegerType())]
+    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=CORE.names))
+
+
+def linked_by_cores(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar contents that connect all similar ones among ``sets``.
+
+    Contents with a common core meet there. If two of them are similar by it, both are also
+    similar to the smallest one there, so links to that one are enough.
+    """
+    size = F.size("shingles").alias("size")
+    each = sets.select("content", size, F.explode(_cores("shingles", F.lit(similarity))).alias("core"))
+    smallest = F.min(F.struct("size", "content")).alias("least")
+    met = each.groupBy("core").agg(smallest, F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    union = F.col("size") + F.col("least.size") - F.col("core.size")
+    near = each.join(met, "core").where(F.col("core.size") >= similarity * union)
+    return near.select(F.col("least.content").alias("a"), F.col("content").alias("b")).where("a != b")
 
 
 def similar(docs: DataFrame, text: str, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingles have this Jaccard similarity or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    """Pairs whose shingles have this Jaccard similarity or more.
+
+    They are those of ``pairs``, and others that connect similar contents of crowded bands.
+    """
+    ends = F.explode(F.array("a", "b")).alias("content")
     sets = (
         docs.select(F.explode(_shingles(text)).alias("p"))
         .select("p.*")
-        .join(wanted, "content", "left_semi")
+        .join(pairs.select(ends).distinct(), "content", "left_semi")
         .dropDuplicates(["content"])
+        .select("content", F.array_distinct("shingles").alias("shingles"))
     )
     first, second = (sets.toDF(side, f"set_{side}") for side in "ab")
     both = pairs.join(first, "a").join(second, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(shared >= similarity * union).select("a", "b")
+    near = both.where(shared >= similarity * union).select("a", "b")
+    crowded = sets.join(pairs.where("crowded").select(ends).distinct(), "content")
+    return near.union(linked_by_cores(crowded, similarity))
 
 
 def shared_passages(

@@ -143,6 +143,35 @@ def test_shared_passages_are_found_anywhere(spark, tmp_path):
     assert all((found[i].repeated_words > 0) == (i >= 10) for i in found)
 
 
+def test_similar_paragraphs_are_linked_in_crowded_bands(spark):
+    rng = random.Random(11)
+    template = [f"t{i}" for i in range(18)]
+    texts = [" ".join([f"a{rng.randrange(40)}", *template, f"z{rng.randrange(40)}"]) for _ in range(150)]
+    texts += [" ".join(rng.choices("abcdefgh", k=rng.randint(5, 30))) for _ in range(50)]
+    docs = table(spark, texts)
+    sets = {}
+    for text in texts:
+        starts, ends, shingles = passages.paragraphs(text)
+        for a, b in zip(starts, ends):
+            inside = shingles[a : b - passages.SHINGLE + 1]
+            sets[int(inside.sum().view(np.int64))] = frozenset(inside.tolist())
+    everything = [(min(sets), c, True) for c in sets if c != min(sets)]
+    pairs = spark.createDataFrame(everything, "a long, b long, crowded boolean")
+    links = passages.similar(docs, "text", pairs, 0.8).collect()
+    assert all(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a, b in links)
+    root = {c: c for c in sets}
+
+    def top(c):
+        return c if root[c] == c else top(root[c])
+
+    for a, b in links:
+        root[top(a)] = top(b)
+    near = [
+        (a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    ]
+    assert len(near) > 100 and all(top(a) == top(b) for a, b in near)
+
+
 def test_quality_scores_follow_the_labels(spark):
     rng = random.Random(8)
     good = [" ".join(rng.choices(["house", "tree", "green", "walks."], k=60)) for _ in range(200)]
