@@ -2,7 +2,7 @@
 
 Plain patterns find email addresses, IPv4 addresses, payment cards and phone
 numbers. A chain of transducers then rewrites each text that shows a
-disguise: look-alike letters become Latin ones, runs of spelled digits become
+disguise: look-alike letters become Latin ones, spelled digits in numbers become
 digits, and "(at)" and "dot" become "@" and ".". The same patterns run on the
 rewritten text, and every hit is mapped back to the characters it came from.
 
@@ -47,10 +47,15 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _WORD = "|".join(DIGIT_WORDS)
-#: Fewer spelled digits in a row are prose; the shortest phone number has ten digits.
-SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ -](?:{_WORD})){{3,}}\b", re.I)
+SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ -](?:{_WORD}))*\b", re.I)
+_DOT = r" ?[\[({<] ?dot ?[\])}>] ?| dot "
+#: What makes the spelled digits beside it part of a number. Alone, fewer than four are prose.
+NUMBER_BEFORE = re.compile(rf"(?:[0-9+][ ().-]{{0,3}}|{_DOT})\Z", re.I)
+NUMBER_AFTER = re.compile(rf"[ ().-]{{0,3}}[0-9]|(?:{_DOT})(?:[0-9]|(?:{_WORD})\b)", re.I)
 BRACKETED = re.compile(r" ?[\[({<] ?(at|dot) ?[\])}>] ?", re.I)
-SPOKEN = re.compile(r" at ([a-z0-9-]+(?: dot [a-z0-9-]+)* dot [a-z]{2,})\b", re.I)
+NUMBER_DOT = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.I)
+#: An "at" before a spoken domain, or any "@": its domain and local part may have spoken dots.
+SPOKEN = re.compile(r"(?: at |@)([a-z0-9-]+(?:(?:\.| dot )[a-z0-9-]+)* dot [a-z]{2,})\b|@", re.I)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -161,24 +166,58 @@ def without_lookalikes(text: str) -> list[tuple[int, int, str]]:
 
 
 def without_spelled_digits(text: str) -> list[tuple[int, int, str]]:
-    return [
-        (*m.span(), "".join(DIGIT_WORDS[w] for w in re.split("[ -]", m[0].lower())))
-        for m in SPELLED.finditer(text)
-    ]
+    """Spelled digits that are four or more, or stand beside digits, "+" or a disguised dot."""
+    changes = []
+    done = 0
+    for m in SPELLED.finditer(text):
+        start, end = m.span()
+        words = re.split("[ -]", m[0].lower())
+        if (
+            len(words) > 3
+            or (changes and start - done <= 3 and not text[done:start].strip(" ().-"))
+            or NUMBER_BEFORE.search(text[max(0, start - 9) : start])
+            or NUMBER_AFTER.match(text, end)
+        ):
+            changes.append((start, end, "".join(DIGIT_WORDS[w] for w in words)))
+            done = end
+    return changes
 
 
 def without_brackets(text: str) -> list[tuple[int, int, str]]:
     return [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)]
 
 
+def without_number_dots(text: str) -> list[tuple[int, int, str]]:
+    return [(*m.span(), ".") for m in NUMBER_DOT.finditer(text)]
+
+
+def spoken_dots_before(text: str, end: int, low: int) -> list[tuple[int, int, str]]:
+    """The " dot "s of the local part that ends at ``end`` and begins at ``low`` or later."""
+    changes = []
+    while True:
+        start = end
+        while start > low and text[start - 1] in LOCAL_PART:
+            start -= 1
+        end_before = start - len(" dot ")
+        if start == end or end_before <= low or text[end_before:start].lower() != " dot ":
+            return changes[::-1]
+        if text[end_before - 1] in LOCAL_PART:
+            changes.append((end_before, start, "."))
+        end = end_before
+
+
 def without_spoken_signs(text: str) -> list[tuple[int, int, str]]:
     changes = []
+    done = 0
     for m in SPOKEN.finditer(text):
-        changes.append((m.start(), m.start(1), "@"))
-        changes += [
-            (m.start(1) + dot.start(), m.start(1) + dot.end(), ".")
-            for dot in re.finditer(" dot ", m[1], re.I)
-        ]
+        changes += spoken_dots_before(text, m.start(), done)
+        done = m.end()
+        if m[1]:
+            changes.append((m.start(), m.start(1), "@"))
+            changes += [
+                (m.start(1) + dot.start(), m.start(1) + dot.end(), ".")
+                for dot in re.finditer(" dot ", m[1], re.I)
+            ]
     return changes
 
 
@@ -186,6 +225,7 @@ TRANSDUCERS = (
     without_lookalikes,
     without_spelled_digits,
     without_brackets,
+    without_number_dots,
     without_spoken_signs,
 )
 

@@ -47,6 +47,12 @@ def test_emails_and_addresses_match_plain_patterns():
         ("to ann at mail dot org.", "email", "ann at mail dot org"),
         ("to ann@mаil.org", "email", "ann@mаil.org"),
         ("call +one two three four five six seven eight nine one", "phone", None),
+        ("call +1 415 five five five 0199 now", "phone", "+1 415 five five five 0199"),
+        ("call +one (four one five) 555-0199 now", "phone", "+one (four one five) 555-0199"),
+        ("host 192 dot 168 dot 0 dot 1 is up", "ip", "192 dot 168 dot 0 dot 1"),
+        ("host ten, one nine two dot 168 (dot) zero dot one.", "ip", "one nine two dot 168 (dot) zero dot one"),
+        ("to ann dot lee at mail dot org now", "email", "ann dot lee at mail dot org"),
+        ("to ann dot lee (at) mail dot org now", "email", "ann dot lee (at) mail dot org"),
         ("call ＋1 (234) 555-１２３４ x", "phone", "＋1 (234) 555-１２３４"),
     ],
 )
@@ -58,6 +64,7 @@ def test_disguises_map_back_to_the_source(text, kind, found):
 
 def test_prose_is_left_alone():
     assert pii.find_spans("We met at noon. One two three dots at home; version 1.2.3.") == []
+    assert pii.find_spans("In 1999 one of 3 dot com firms, at two dot five points, lost +5 or six.") == []
 
 
 def plain_secrets(text: str) -> str:
