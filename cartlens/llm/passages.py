@@ -11,6 +11,8 @@
    that similar contents have in common, so none depends on the least one.
 4. Connected contents form a class. Its first document keeps the passage. Neighbouring
    shared paragraphs of a document are one passage, which counts from a least length on.
+5. Some runs of 50 words hold too few whole paragraphs for that. These runs are compared
+   as they are, so every passage of 50 equal words is found.
 
 Words are lower-cased in ASCII. Null and short texts have no passages. Documents without
 an id take part, but are never the first.
@@ -38,14 +40,15 @@ SHINGLE = 5
 BANDS, ROWS = 3, 2
 #: A paragraph begins at a minimum among this many word pairs on either side.
 REACH = 6
+#: So many equal words in a row are always a passage.
+PASSAGE = 50
 
 
 @dataclass(frozen=True)
 class PassageRules:
     similarity: float = 0.8
     #: Words in neighbouring shared paragraphs. At both ends of a passage the paragraphs that
-    #: reach beyond it are lost, so a passage of 50 words shows some 25 of them,
-    #: and 15 or more in 98 cases of 100.
+    #: reach beyond it are lost, so a passage of 50 words shows some 25 of them.
     least_words: int = 15
 
 
@@ -91,12 +94,34 @@ def by_paragraph(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, how:
     return how.reduceat(np.append(values, values[:1]), edges)[::2]
 
 
+def sparse_runs(
+    starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray, least_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each run of PASSAGE words with too few whole paragraphs.
+
+    Only paragraphs count whose cuts the run alone decides: every text with the run has them.
+    """
+    count = len(shingles) + SHINGLE - PASSAGE
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    at = np.arange(count)
+    words = np.append(0, np.cumsum(ends - starts))
+    first = np.searchsorted(starts, at + REACH)
+    after = np.searchsorted(ends, at + PASSAGE - REACH - 2, "right")
+    at = at[words[np.maximum(first, after)] - words[first] < least_words]
+    total = np.zeros(len(at), np.uint64)
+    for step in range(0, PASSAGE, SHINGLE):
+        total = total * np.uint64(0x100000001B3) + shingles[at + step]
+    return at, mixed(total)
+
+
 CONTENT = T.StructType(
     [
         T.StructField("start", T.IntegerType()),
         T.StructField("end", T.IntegerType()),
         T.StructField("content", T.LongType()),
         *[T.StructField(f"band{i}", T.IntegerType()) for i in range(BANDS)],
+        T.StructField("is_run", T.IntegerType()),
     ]
 )
 SHINGLES = T.StructType(
@@ -114,12 +139,14 @@ def _column(parts: list[np.ndarray], kind: T.DataType) -> pa.Array:
 
 
 @F.arrow_udf(T.ArrayType(CONTENT))
-def _contents(texts: pa.Array) -> pa.Array:
+def _contents(texts: pa.Array, least_words: pa.Array) -> pa.Array:
+    """The paragraphs of each text, and its runs that hold too few of them (see ``sparse_runs``)."""
+    limit = least_words[0].as_py() if len(least_words) else 0
     counts, columns = [], [[] for _ in CONTENT]
     for text in each_text(texts):
         starts, ends, shingles = paragraphs(text)
-        counts.append(len(starts))
         if not len(starts):
+            counts.append(0)
             continue
         least = [
             by_paragraph(starts, ends, mixed(shingles, salt), np.minimum)
@@ -127,8 +154,13 @@ def _contents(texts: pa.Array) -> pa.Array:
         ]
         bands = [mixed(run_hashes(np.array(least[i::BANDS]), ROWS)[0]) for i in range(BANDS)]
         content = by_paragraph(starts, ends, shingles, np.add).view(np.int64)
-        for column, values in zip(columns, (starts, ends, content, *bands)):
-            column.append(values)
+        at, runs = sparse_runs(starts, ends, shingles, limit)
+        counts.append(len(starts) + len(at))
+        none, one = np.zeros(len(starts), np.int64), np.ones(len(at), np.int64)
+        of_paragraphs = (starts, ends, content, *bands, none)
+        of_runs = (at, at + PASSAGE, runs, *[one] * BANDS, one)
+        for column, *values in zip(columns, of_paragraphs, of_runs):
+            column += values
     flat = [_column(parts, field.dataType) for parts, field in zip(columns, CONTENT)]
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(flat, names=CONTENT.names))
@@ -205,8 +237,8 @@ def _cores(sets: pa.Array, similarity: pa.Array) -> pa.Array:
         some = list(cores(marks.view(np.uint32), least))
         counts.append(len(some))
         found += some
-    hashes, sizes = np.array(found, np.uint64).reshape(-1, 2).T
-    columns = [_column([np.ascontiguousarray(hashes)], T.LongType()), _column([np.ascontiguousarray(sizes)], T.IntegerType())]
+    both = np.array(found, np.uint64).reshape(-1, 2)
+    columns = [_column([both[:, i].copy()], field.dataType) for i, field in enumerate(CORE)]
     offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names=CORE.names))
 
@@ -255,22 +287,23 @@ def shared_passages(
     text: str = "text",
     rules: PassageRules = PassageRules(),
 ) -> DataFrame:
-    """(doc_id, row, run, start, end, first_id, repeated): one row per shared paragraph in a passage.
+    """(doc_id, row, run, start, end, first_id, repeated): one row per shared piece of a passage.
 
-    ``start`` and ``end`` count words. ``repeated`` is false in the document that keeps its
-    passage, ``first_id``. ``folder`` is one that all executors share; the table of
-    paragraphs is written there once.
+    Pieces are paragraphs, and runs of PASSAGE words, which may overlap others. ``start`` and
+    ``end`` count words. ``repeated`` is false in the document that keeps its passage,
+    ``first_id``. ``folder`` is one that all executors share; the table of paragraphs and
+    runs is written there once.
     """
     spark = docs.sparkSession
     found = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.monotonically_increasing_id().alias("row"),
-        _contents(text).alias("found"),
+        _contents(text, F.lit(rules.least_words)).alias("found"),
     )
     each = found.select("doc_id", "row", F.explode("found").alias("p"))
     each.select("doc_id", "row", "p.*").write.parquet(folder)
     places = spark.read.parquet(folder)
-    contents = places.groupBy("content").agg(
+    contents = places.where("is_run = 0").groupBy("content").agg(
         F.min("doc_id").alias("first_id"),
         F.min("row").alias("low"),
         F.max("row").alias("high"),
@@ -290,11 +323,20 @@ def shared_passages(
         .where("low < high")
         .select("class", "first_id")
     )
-    shared = known.select("content", "class").join(firsts, "class").drop("class")
-    # A document's shared paragraphs, joined where one begins at the end of another.
-    order = W.partitionBy("row").orderBy("start")
-    begins = (F.col("start") != F.coalesce(F.lag("end").over(order), F.lit(-1))).cast("int")
-    hits = places.select("doc_id", "row", "start", "end", "content").join(shared, "content")
+    runs = places.where("is_run = 1").groupBy("content").agg(
+        F.min("doc_id").alias("first_id"), F.min("row").alias("low"), F.max("row").alias("high")
+    )
+    shared = (
+        known.select("content", "class")
+        .join(firsts, "class")
+        .select("content", "first_id")
+        .union(runs.where("low < high").select("content", "first_id"))
+    )
+    # A document's shared paragraphs, joined where one begins at the end of another. Runs stand alone.
+    order = W.partitionBy("row").orderBy("is_run", "start")
+    apart = F.col("start") != F.coalesce(F.lag("end").over(order), F.lit(-1))
+    begins = (apart | (F.col("is_run") == 1)).cast("int")
+    hits = places.select("doc_id", "row", "start", "end", "is_run", "content").join(shared, "content")
     runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
     length = F.sum(F.col("end") - F.col("start")).over(W.partitionBy("row", "run"))
     long_enough = runs.withColumn("length", length).where(F.col("length") >= rules.least_words)
@@ -304,12 +346,32 @@ def shared_passages(
     )
 
 
+def covered_words(pieces: Column) -> Column:
+    """How many words an array of (start, end) covers; those in several pieces count once."""
+
+    def add(done: Column, piece: Column) -> Column:
+        new = F.greatest(piece["end"] - F.greatest(piece["start"], done["reached"]), F.lit(0))
+        return F.struct(
+            F.greatest(done["reached"], piece["end"]).alias("reached"),
+            (done["words"] + new).alias("words"),
+        )
+
+    start = F.struct(F.lit(0).alias("reached"), F.lit(0).cast("long").alias("words"))
+    return F.aggregate(F.array_sort(pieces), start, add, lambda done: done["words"])
+
+
 def passages_by_document(shared: DataFrame) -> DataFrame:
     """(doc_id, shared_words, repeated_words, first_ids) of each document with shared passages."""
-    words = F.col("end") - F.col("start")
-    return shared.groupBy("row").agg(
+    piece = F.struct("start", "end")
+    found = shared.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
-        F.sum(words).alias("shared_words"),
-        F.sum(F.when(F.col("repeated"), words).otherwise(0)).alias("repeated_words"),
+        F.collect_list(piece).alias("pieces"),
+        F.collect_list(F.when(F.col("repeated"), piece)).alias("repeats"),
         F.sort_array(F.collect_set("first_id")).alias("first_ids"),
-    ).drop("row")
+    )
+    return found.select(
+        "doc_id",
+        covered_words(F.col("pieces")).alias("shared_words"),
+        covered_words(F.col("repeats")).alias("repeated_words"),
+        "first_ids",
+    )

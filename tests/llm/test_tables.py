@@ -143,6 +143,24 @@ def test_shared_passages_are_found_anywhere(spark, tmp_path):
     assert all((found[i].repeated_words > 0) == (i >= 10) for i in found)
 
 
+def test_every_passage_of_fifty_words_is_found(spark, tmp_path):
+    rng = random.Random(12)
+
+    def prose(count: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(count))
+
+    passage = [prose(50) for _ in range(600)]
+    texts = [f"{prose(40)} {p} {prose(40)}" for p in passage * 2]
+    shared = passages.shared_passages(table(spark, texts), str(tmp_path / "paragraphs"))
+    found = {r.doc_id: r for r in passages.passages_by_document(shared).collect()}
+    assert sorted(found) == list(range(1200))
+    assert all(r.first_ids == [i % 600] for i, r in found.items())
+    # Similar paragraphs at the ends may reach a few words beyond the passage.
+    lengths = [r.shared_words for r in found.values()]
+    assert 15 <= min(lengths) and max(lengths) <= 60
+    assert all(r.repeated_words == (r.shared_words if i >= 600 else 0) for i, r in found.items())
+
+
 def test_similar_paragraphs_are_linked_in_crowded_bands(spark):
     rng = random.Random(11)
     template = [f"t{i}" for i in range(18)]
