@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import bpe, exact_dedup, mixing, passages, pii, quality, repetition, secrets, sequences, simhash
+from cartlens.llm import (
+    bpe,
+    divergence,
+    exact_dedup,
+    mixing,
+    passages,
+    pii,
+    quality,
+    repetition,
+    secrets,
+    sequences,
+    simhash,
+    vector_codes,
+    vector_dedup,
+)
 from cartlens.llm.batches import prepare_workers
 from cartlens.llm.spans import span_summary
 from cartlens.operators.lineage import cut_lineage
@@ -25,6 +39,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored embedding vectors."""
+    prepare_workers(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+
+
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -127,3 +147,18 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         repetition.is_kept(F.col("r")).alias("kept"),
         "r.longest_repeat",
     )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to eight small codes, and tell what that loses."""
+    return vector_codes.compress(embeddings(spark, data_dir))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings hang together by a cosine similarity of 0.9 or more?"""
+    return vector_dedup.near_vectors(embeddings(spark, data_dir), threshold=0.9)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much do a language's sources differ in their words, and by which words?"""
+    return divergence.audit_sources(documents(spark, data_dir))
