@@ -11,15 +11,18 @@
    that similar contents have in common, so none depends on the least one.
 4. Connected contents form a class. Its first document keeps the passage. Neighbouring
    shared paragraphs of a document are one passage, which counts from a least length on.
-5. Some runs of 50 words hold too few whole paragraphs for that. These runs are compared
-   as they are, so every passage of 50 equal words is found.
+5. Some runs of 50 words hold too few whole paragraphs for that. Of the 26 halves of such a
+   run, the one with the least hash is compared as it is. Equal runs choose the same
+   half, so every passage of 50 equal words is found.
 
-Words are lower-cased in ASCII. Null and short texts have no passages. Documents without
-an id take part, but are never the first.
+Words are lower-cased in ASCII. Null and short texts have no passages. Rows that repeat an id
+are documents of their own, and so are those without one, which are first only among
+themselves. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -40,8 +43,9 @@ SHINGLE = 5
 BANDS, ROWS = 3, 2
 #: A paragraph begins at a minimum among this many word pairs on either side.
 REACH = 6
-#: So many equal words in a row are always a passage.
+#: So many equal words in a row are always a passage, and half of them may be one.
 PASSAGE = 50
+HALF = PASSAGE // 2
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class PassageRules:
     similarity: float = 0.8
     #: Words in neighbouring shared paragraphs. At both ends of a passage the paragraphs that
     #: reach beyond it are lost, so a passage of 50 words shows some 25 of them.
-    least_words: int = 15
+    least_words: int = HALF
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -94,25 +98,39 @@ def by_paragraph(starts: np.ndarray, ends: np.ndarray, values: np.ndarray, how:
     return how.reduceat(np.append(values, values[:1]), edges)[::2]
 
 
-def sparse_runs(
+def sparse_halves(
     starts: np.ndarray, ends: np.ndarray, shingles: np.ndarray, least_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of each run of PASSAGE words with too few whole paragraphs.
+    """The first word and the hash of a half of each run of PASSAGE words with too few whole paragraphs.
 
     Only paragraphs count whose cuts the run alone decides: every text with the run has them.
+    Neighbouring runs mostly choose the same half, so few are returned.
     """
     count = len(shingles) + SHINGLE - PASSAGE
+    none = np.zeros(0, np.int64)
     if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return none, none.view(np.uint64)
     at = np.arange(count)
     words = np.append(0, np.cumsum(ends - starts))
     first = np.searchsorted(starts, at + REACH)
     after = np.searchsorted(ends, at + PASSAGE - REACH - 2, "right")
     at = at[words[np.maximum(first, after)] - words[first] < least_words]
-    total = np.zeros(len(at), np.uint64)
-    for step in range(0, PASSAGE, SHINGLE):
-        total = total * np.uint64(0x100000001B3) + shingles[at + step]
-    return at, mixed(total)
+    if not len(at):
+        return none, none.view(np.uint64)
+    halves = np.zeros(len(shingles) + SHINGLE - HALF, np.uint64)
+    for step in range(0, HALF, SHINGLE):
+        halves = halves * np.uint64(0x100000001B3) + shingles[step : step + len(halves)]
+    halves = mixed(halves)
+    # The low bits tell the place, so the least of a stretch also says where it is.
+    low = np.uint64(2**24 - 1)
+    least = (halves & ~low) | (np.arange(len(halves), dtype=np.uint64) & low)
+    reach = 1
+    while reach < PASSAGE - HALF + 1:
+        step = min(reach, PASSAGE - HALF + 1 - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    chosen = np.unique(at + (((least[at] & low).astype(np.int64) - at) & int(low)))
+    return chosen, halves[chosen]
 
 
 CONTENT = T.StructType(
@@ -140,7 +158,7 @@ def _column(parts: list[np.ndarray], kind: T.DataType) -> pa.Array:
 
 @F.arrow_udf(T.ArrayType(CONTENT))
 def _contents(texts: pa.Array, least_words: pa.Array) -> pa.Array:
-    """The paragraphs of each text, and its runs that hold too few of them (see ``sparse_runs``)."""
+    """The paragraphs of each text, and halves of runs that hold too few (see ``sparse_halves``)."""
     limit = least_words[0].as_py() if len(least_words) else 0
     counts, columns = [], [[] for _ in CONTENT]
     for text in each_text(texts):
@@ -154,11 +172,11 @@ def _contents(texts: pa.Array, least_words: pa.Array) -> pa.Array:
         ]
         bands = [mixed(run_hashes(np.array(least[i::BANDS]), ROWS)[0]) for i in range(BANDS)]
         content = by_paragraph(starts, ends, shingles, np.add).view(np.int64)
-        at, runs = sparse_runs(starts, ends, shingles, limit)
+        at, runs = sparse_halves(starts, ends, shingles, limit)
         counts.append(len(starts) + len(at))
         none, one = np.zeros(len(starts), np.int64), np.ones(len(at), np.int64)
         of_paragraphs = (starts, ends, content, *bands, none)
-        of_runs = (at, at + PASSAGE, runs, *[one] * BANDS, one)
+        of_runs = (at, at + HALF, runs, *[one] * BANDS, one)
         for column, *values in zip(columns, of_paragraphs, of_runs):
             column += values
     flat = [_column(parts, field.dataType) for parts, field in zip(columns, CONTENT)]
@@ -289,15 +307,20 @@ def shared_passages(
 ) -> DataFrame:
     """(doc_id, row, run, start, end, first_id, repeated): one row per shared piece of a passage.
 
-    Pieces are paragraphs, and runs of PASSAGE words, which may overlap others. ``start`` and
+    Pieces are paragraphs, and runs of HALF words, which may overlap others. ``start`` and
     ``end`` count words. ``repeated`` is false in the document that keeps its passage,
     ``first_id``. ``folder`` is one that all executors share; the table of paragraphs and
     runs is written there once.
     """
     spark = docs.sparkSession
+    given, row = F.col(doc_id), F.monotonically_increasing_id()
+    # Aggregates are faster on plain ids, which tell documents apart where none is missing or repeated.
+    repeats = docs.groupBy(given.alias("id")).count().where("count > 1 or id is null")
+    plain = repeats.isEmpty()
+    name = given if plain else F.struct(given.isNull().alias("unnamed"), given.alias("given"), row.alias("row"))
     found = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.monotonically_increasing_id().alias("row"),
+        name.alias("doc_id"),
+        row.alias("row"),
         _contents(text, F.lit(rules.least_words)).alias("found"),
     )
     each = found.select("doc_id", "row", F.explode("found").alias("p"))
@@ -340,9 +363,10 @@ def shared_passages(
     runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
     length = F.sum(F.col("end") - F.col("start")).over(W.partitionBy("row", "run"))
     long_enough = runs.withColumn("length", length).where(F.col("length") >= rules.least_words)
-    repeated = ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    ids = [F.col(c if plain else f"{c}.given").alias(c) for c in ("doc_id", "first_id")]
+    repeated = F.col("doc_id") != F.col("first_id")
     return long_enough.select(
-        "doc_id", "row", "run", "start", "end", "first_id", repeated.alias("repeated")
+        ids[0], "row", "run", "start", "end", ids[1], repeated.alias("repeated")
     )
 
 
@@ -360,6 +384,48 @@ def covered_words(pieces: Column) -> Column:
     return F.aggregate(F.array_sort(pieces), start, add, lambda done: done["words"])
 
 
+WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
+
+@F.arrow_udf(T.StringType())
+def _without_words(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+    """Each text without the words, and the white space behind them, of its (start, end) pieces."""
+    out = []
+    for text, cuts in zip(each_text(texts), pieces.to_pylist()):
+        whole = text.encode("utf-8", "surrogatepass")
+        edges = [(m.start(), m.end()) for m in WORD.finditer(whole)]
+        kept, at = [], 0
+        for start, end in sorted((c["start"], c["end"]) for c in cuts):
+            kept.append(whole[at : max(at, edges[start][0])])
+            at = max(at, edges[end - 1][1])
+        out.append(b"".join([*kept, whole[at:]]).decode("utf-8", "surrogatepass"))
+    return pa.array(out, pa.string())
+
+
+def without_repeats(
+    docs: DataFrame,
+    folder: str,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    rules: PassageRules = PassageRules(),
+) -> DataFrame:
+    """``docs`` with each shared passage left in its first document only.
+
+    The other columns stay as they are. ``folder`` is as in ``shared_passages``.
+    """
+    given = F.col(doc_id)
+    name = F.struct(given.isNull().alias("unnamed"), given.alias("given"), F.monotonically_increasing_id().alias("row"))
+    rows = cut_lineage(docs.select(name.alias("id"), F.struct("*").alias("doc")))
+    named = rows.select("id", F.col(f"doc.`{text}`").alias("text"))
+    pieces = shared_passages(named, folder, "id", "text", rules).where("repeated")
+    cuts = pieces.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    whole = F.col(f"doc.`{text}`")
+    joined = rows.join(cuts, "id", "left").withColumn(
+        "rest", F.when(F.col("cuts").isNull(), whole).otherwise(_without_words(whole, F.coalesce("cuts", F.array())))
+    )
+    return joined.select(*[F.col("rest" if c == text else f"doc.`{c}`").alias(c) for c in docs.columns])
+
+
 def passages_by_document(shared: DataFrame) -> DataFrame:
     """(doc_id, shared_words, repeated_words, first_ids) of each document with shared passages."""
     piece = F.struct("start", "end")
