@@ -6,13 +6,16 @@
 2. An owner looks for hashes that several senders hold and answers each sender with
    a bitmap over the hashes it sent. Hashes that one sender holds more than once
    are known to that sender.
-3. Only rows with a marked hash are suspects. Their texts are grouped byte by byte,
-   and each group keeps its longest original text, then the smallest id.
+3. Only rows with a marked hash are suspects. A bitmap of fixed size tells them apart
+   where texts are read, so other texts are not sent; the few that it lets
+   through by chance drop out in the comparison. Suspects' texts are grouped
+   byte by byte, and each group keeps its longest original text, then the smallest id.
 
 A group of copies of any size is one hash per sender in the exchange and one row
-per task in the comparison, so no task receives a group whole.
+per task in the comparison, and its rows learn of their group spread over tasks, so no
+task receives a group whole.
 
-Null texts count as empty, and empty texts are equal to each other. Rows without an
+Null texts count as empty, and empty texts are equal to each other. An empty table gives no rows. Rows without an
 id rank last in their group. Rows that repeat an id and a text are copies: one stays.
 """
 
@@ -25,8 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.joins import join_values
 from cartlens.operators.lineage import cut_lineage
 
+#: 64-bit words in the bitmap of suspect hashes, which is broadcast.
+BITMAP_WORDS = 1 << 19
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -157,13 +163,30 @@ def suspect_hashes(prints: DataFrame) -> DataFrame:
     return marked.distinct()
 
 
-def copy_groups(docs: DataFrame, prints: DataFrame, text: str) -> DataFrame:
+def _bit_place(value: Column) -> tuple[Column, Column]:
+    """The bitmap's word for a hash, and the word's bit."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 58).cast("int"))
+    return F.pmod(value, F.lit(BITMAP_WORDS)).cast("int"), bit
+
+
+def bitmap(hashes: DataFrame) -> DataFrame:
+    """(word, bits): at most BITMAP_WORDS rows, in which each of ``hashes`` has its bit set."""
+    word, bit = _bit_place(F.col("hash"))
+    return hashes.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def with_suspicion(rows: DataFrame, marked: DataFrame) -> DataFrame:
+    """``rows`` with ``suspect``: whether the row's ``hash`` has its bit in the bitmap."""
+    word, bit = _bit_place(F.col("hash"))
+    joined = rows.withColumn("word", word).join(F.broadcast(marked), "word", "left")
+    suspect = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return joined.withColumn("suspect", suspect).drop("word", "bits")
+
+
+def copy_groups(docs: DataFrame, text: str, marked: DataFrame) -> DataFrame:
     """(text_sha256, group_size) of the texts that several documents share, compared in full."""
-    same = docs.select(without_white_space(text).alias("same"))
-    suspects = same.withColumn("hash", F.xxhash64("same")).join(
-        suspect_hashes(prints), "hash", "left_semi"
-    )
-    groups = suspects.groupBy("same").agg(F.count(F.lit(1)).alias("group_size"))
+    same = docs.select(without_white_space(text).alias("same")).withColumn("hash", F.xxhash64("same"))
+    groups = with_suspicion(same, marked).where("suspect").groupBy("same").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.where("group_size > 1").select(
         F.sha2(F.col("same"), 256).alias("text_sha256"), "group_size"
     )
@@ -172,15 +195,22 @@ def copy_groups(docs: DataFrame, prints: DataFrame, text: str) -> DataFrame:
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) of every row of ``docs``."""
     prints = fingerprints(docs, doc_id, text)
+    marked = cut_lineage(bitmap(suspect_hashes(prints)))
+    rows = with_suspicion(prints, marked)
+    suspects = rows.where("suspect")
     rank = F.struct(
         (-F.col("chars")).alias("longest"), F.isnull("doc_id").alias("unnamed"), "doc_id", "row"
     )
-    # Reduced by text before the join, so a text that a third of the rows share is one row here.
-    keepers = prints.groupBy("text_sha256").agg(F.min(rank).alias("keeper"))
-    groups = copy_groups(docs, prints, text).join(keepers, "text_sha256")
-    joined = prints.join(groups.withColumnRenamed("text_sha256", "shared"), F.expr("text_sha256 = shared"), "left")
+    keepers = suspects.groupBy("text_sha256").agg(F.min(rank).alias("keeper"))
+    groups = cut_lineage(copy_groups(docs, text, marked).join(keepers, "text_sha256"))
+    size = groups.withColumn("n", F.col("group_size"))
+    met = join_values(suspects, size, "text_sha256", "n", spread_by="row")
+    unmet = rows.where("not suspect").select(
+        "text_sha256", *[c for c in suspects.columns if c != "text_sha256"],
+        *[F.lit(None).cast(groups.schema[c].dataType).alias(c) for c in ("group_size", "keeper")],
+    )
     alone = F.isnull("keeper")
-    return joined.select(
+    return met.unionByName(unmet).select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
