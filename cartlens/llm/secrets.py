@@ -9,7 +9,8 @@ hexadecimal number, is run on every text.
 
 Only Spark SQL functions are used. Null texts count as empty. Rows that repeat a
 document id, or have none, share its index entries, which may only add
-candidates: every text is matched for itself, so the result stays exact.
+candidates: every text is matched for itself, so the result stays exact. An empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlens.llm.spans import SPAN
 from cartlens.llm.trigrams import required_trigrams
@@ -94,45 +95,58 @@ def candidates(docs: DataFrame, doc_id: str, text: str, rules: tuple[Rule, ...])
     return found.where(F.greatest(*[F.col(kind) for kind in queries], F.lit(False)))
 
 
-def match_spans(text: Column, rule: Rule) -> Column:
-    """The rule's matches in a text as spans.
+def matches(text: Column, rule: Rule, rank: int) -> Column:
+    """The rule's matches in a text, in order: (rank, place, gap, size, counted), all lengths.
 
     Spark returns matches without their places. Cutting the text at the matches
     gives the stretches between them, so places follow from adding up lengths.
+    The last stretch has no match behind it.
     """
     pattern = F.lit(rule.pattern)
+
+    def lengths(texts: Column) -> Column:
+        return F.transform(texts, lambda s: F.length(s))
+
     measured = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), lambda s: F.length(s)).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda s: F.length(s)).alias(
-            "size"
+        lengths(F.split(text, rule.pattern, -1)).alias("gap"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("size"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("counted"),
+    )
+    numbered = F.transform(
+        measured,
+        lambda m, place: F.struct(
+            F.lit(rank).alias("rank"), place.alias("place"), m["gap"].alias("gap"),
+            m["size"].alias("size"), m["counted"].alias("counted"),
         ),
-        F.transform(
-            F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda s: F.length(s)
-        ).alias("counted"),
     )
-    none = F.array().cast(T.ArrayType(SPAN))
-
-    def step(done: Column, m: Column) -> Column:
-        start = done["at"] + m["gap"]
-        end = start + m["size"]
-        span = F.struct(
-            F.lit(rule.kind).alias("kind"),
-            start.alias("start"),
-            end.alias("end"),
-            F.lit(rule.base).alias("base"),
-        )
-        keep = m["size"].isNotNull() & (m["counted"] >= rule.least)
-        return F.struct(
-            F.coalesce(end, done["at"]).alias("at"),
-            F.when(keep, F.array_append(done["spans"], span.cast(SPAN)))
-            .otherwise(done["spans"])
-            .alias("spans"),
-        )
+    return F.when(F.rlike(text, pattern), numbered)
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(
-        F.rlike(text, pattern), F.aggregate(measured, start, step, lambda done: done["spans"])
-    ).otherwise(none)
+
+def placed_spans(found: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(id, spans) from rows (id, row, found), with the matches of all rules in ``found``.
+
+    A row per match carries lengths only, and a running sum places it, so the time
+    grows with the number of matches, however many one text has.
+    """
+    each = found.select("id", "row", F.explode_outer("found").alias("m")).select("id", "row", "m.*")
+    so_far = W.partitionBy("row", "rank").orderBy("place")
+    end = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(so_far).cast("int")
+    # Dealt by row once, for the running sums and for collecting them.
+    placed = each.repartition("row").withColumn("end", end)
+
+    def of_rule(values: list) -> Column:
+        return F.get(F.array(*map(F.lit, values)), F.col("rank"))
+
+    span = F.struct(
+        of_rule([r.kind for r in rules]).alias("kind"),
+        (F.col("end") - F.col("size")).alias("start"),
+        F.col("end"),
+        of_rule([r.base for r in rules]).alias("base"),
+    ).cast(SPAN)
+    counts = F.col("size").isNotNull() & (F.col("counted") >= of_rule([r.least for r in rules]))
+    keyed = F.struct((F.col("end") - F.col("size")).alias("at"), "rank", span.alias("span"))
+    spans = F.transform(F.array_sort(F.collect_list(F.when(counts, keyed))), lambda s: s["span"])
+    return placed.groupBy("row").agg(F.first("id").alias("id"), spans.alias("spans")).select("id", "spans")
 
 
 def find_secrets(
@@ -143,17 +157,10 @@ def find_secrets(
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
     possible = candidates(docs, doc_id, text, rules).withColumnRenamed("id", "candidate")
     joined = texts.join(possible, F.col("id").eqNullSafe(F.col("candidate")), "left")
-    none = F.array().cast(T.ArrayType(SPAN))
-    spans = [
-        F.when(F.col(r.kind), match_spans(F.col("body"), r)).otherwise(none)
-        if r.kind in indexed
-        else match_spans(F.col("body"), r)
-        for r in rules
+    none = F.array().cast("array<struct<rank:int,place:int,gap:int,size:int,counted:int>>")
+    by_rule = [
+        F.coalesce(F.when(F.col(r.kind), found) if r.kind in indexed else found, none)
+        for r, found in ((r, matches(F.col("body"), r, i)) for i, r in enumerate(rules))
     ]
-    order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
-    keyed = F.transform(
-        F.flatten(F.array(*spans)),
-        lambda s: F.struct(s["start"].alias("at"), order[s["kind"]].alias("rank"), s.alias("span")),
-    )
-    in_order = F.transform(F.array_sort(keyed), lambda s: s["span"])
-    return joined.select(F.col("id").alias(doc_id), in_order.alias("spans"))
+    found = joined.select("id", F.monotonically_increasing_id().alias("row"), F.flatten(F.array(*by_rule)).alias("found"))
+    return placed_spans(found, rules).withColumnRenamed("id", doc_id)
