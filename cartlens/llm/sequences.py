@@ -23,7 +23,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,8 @@ class WordIds(dict[bytes, bytes]):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(".,")
-        if stem != text and stem[-1:].isalpha():
+        # Some letters end in a combining mark once normalised, which joins what follows.
+        if stem != text and normalize("NFC", stem.lower())[-1:].isalpha():
             ids = self[stem.encode()] + self[text[len(stem) :].encode()]
         else:
             ids = array("I", self._encode(text)).tobytes()
