@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.joins import join_values
 from cartlens.operators.lineage import cut_lineage
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("a").agg(F.min("b").alias("least"))
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with the smallest neighbour of ``a``. A node with very many links is spread over tasks."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+    return join_values(links, least, "a", "n", spread_by="b")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour, or to itself."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = _least_neighbours(both).withColumn("least", F.least("a", "least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(_least_neighbours(links), "a")
+    joined = _with_least(links)
     ends = F.array(*[F.struct(F.col(end).alias("a"), F.col("least").alias("b")) for end in "ab"])
     moved = joined.select(F.explode(ends).alias("link")).select("link.*")
     return moved.where("a > b")
@@ -33,8 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one ordered type; direction, repeats and links
     from a node to itself don't matter. Large-star and small-star steps
     alternate until every node hangs on its smallest one. Each round halves the
-    chains that are left, and its links are written before the next round. A node
-    with very many links is reduced to its minimum before the shuffle.
+    chains that are left, and its links are written before the next round.
     """
     a, b = links.columns
     now = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))

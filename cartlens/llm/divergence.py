@@ -46,7 +46,7 @@ class AuditRules:
     unit: int = 1_000_000_000
     top_terms: int = 50
     #: Terms in a piece of the vocabulary.
-    piece: int = 50_000
+    piece: int = 8_192
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

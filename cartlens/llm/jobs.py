@@ -125,7 +125,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     texts = documents(spark, data_dir).select("doc_id", fold.alias("fold"), "text")
     stats = cut_lineage(texts.select("doc_id", "fold", quality.statistics("text").alias("statistics")))
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    labelled = stats.where("fold != 0").join(labels, "doc_id")
+    labelled = stats.where("fold != 0").join(labels.select("doc_id", "quality"), "doc_id")
     model = quality.fit_quality(
         labelled.select(
             "statistics",

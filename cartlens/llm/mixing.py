@@ -40,7 +40,8 @@ class MixRules:
 
     weights: tuple[float, ...] = (5, 2, 1)
     most_repeats: int = 3
-    shards: int = 64
+    #: Words in a shard, about: the number of shards follows from the size of the mix.
+    shard_words: int = 1 << 20
     blocks_per_shard: int = 64
     seed: int = 7
 
@@ -184,16 +185,21 @@ def halves() -> Column:
 
 
 def shard_blocks(targets: DataFrame, rules: MixRules) -> DataFrame:
-    """(origin, block, shard) of every block that is taken. ``targets`` has words and block_words."""
+    """(origin, block, shard) of every block that is taken. ``targets`` has words and block_words.
+
+    The driver learns how many words are taken in all, and from it the number of shards.
+    """
+    words = targets.agg(F.sum("words")).first()[0] or 0
+    shards = max(1, ceil(words / rules.shard_words))
     quota = F.struct(
         "origin",
         F.ceil(F.col("words") / F.col("block_words")).cast("long").alias("blocks"),
         F.lit(0).cast("long").alias("offset"),
     )
     nodes = targets.agg(F.array_sort(F.collect_list(quota)).alias("quotas")).select(
-        F.lit(0).alias("first"), F.lit(rules.shards).alias("end"), "quotas"
+        F.lit(0).alias("first"), F.lit(shards).alias("end"), "quotas"
     )
-    for _ in range(ceil(log2(rules.shards))):
+    for _ in range(ceil(log2(shards))):
         dealt = nodes.withColumn("left_share", left_share(rules.seed))
         nodes = dealt.select(F.explode(halves()).alias("node")).select("node.*")
     leaves = nodes.select(F.col("first").alias("shard"), F.explode("quotas").alias("quota"))
@@ -216,12 +222,11 @@ def mix(
     ``turn`` orders the rows of a shard.
     """
     sizes = measured(docs, doc_id, text, source, rules.seed)
-    blocks_in_all = rules.shards * rules.blocks_per_shard
     targets = cut_lineage(
         source_targets(sizes, rules)
         .withColumn("words", F.least(F.round("target"), F.col("source_size") * rules.most_repeats))
         .withColumn("words", F.col("words").cast("long"))
-        .withColumn("block_words", F.greatest(F.lit(1), F.ceil(F.col("total") / blocks_in_all)))
+        .withColumn("block_words", F.lit(max(1, rules.shard_words // rules.blocks_per_shard)))
         .coalesce(1)
     )
     before = W.partitionBy("origin").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
@@ -272,9 +277,3 @@ def taken_words(placements: DataFrame) -> DataFrame:
         )
         .drop("row")
     )
-
-
-def first_words(text: Column | str, count: Column | str) -> Column:
-    """A text up to its ``count``-th word, its white space kept."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    return F.array_join(F.slice(pieces, F.lit(1), F.col(count).cast("int")), "")

@@ -120,9 +120,23 @@ def test_mix_meets_its_targets(spark):
     assert "Python" not in mixing.mix(docs)._jdf.queryExecution().executedPlan().toString()
 
 
-def test_first_words_keep_white_space(spark):
-    row = spark.createDataFrame([(" a  b\nc d", 3)], "t string, n int").select(mixing.first_words("t", "n"))
-    assert row.first()[0] == " a  b\nc"
+def test_mix_shards_have_a_bounded_size(spark):
+    docs = table(spark, [f"{i} " * 50 for i in range(400)])
+    for shard_words, least in ((1000, 20), (10**6, 1)):
+        rules = mixing.MixRules(shard_words=shard_words, blocks_per_shard=10)
+        sizes = mixing.mix(docs, rules=rules).where("words > 0").groupBy("shard").agg(F.sum("words")).collect()
+        assert len(sizes) >= least and max(r[1] for r in sizes) <= shard_words * 1.5 + 50
+
+
+def test_mixed_texts_stay_whole(spark):
+    rng = random.Random(13)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 400))) for _ in range(150)]
+    docs = table(spark, texts)
+    found = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(r.text == texts[r.doc_id] and r.n_chars == len(r.text) for r in found)
+    targets = {r.source: r.target for r in mixing.mix(docs).select("doc_id", "target").join(docs, "doc_id").collect()}
+    for source, target in targets.items():
+        assert abs(sum(len(r.text.split()) for r in found if r.source == source) - target) <= 201
 
 
 def test_shared_passages_are_found_anywhere(spark, tmp_path):
@@ -143,6 +157,31 @@ def test_shared_passages_are_found_anywhere(spark, tmp_path):
     assert all((found[i].repeated_words > 0) == (i >= 10) for i in found)
 
 
+def test_repeats_are_cut_from_all_but_one_document(spark, tmp_path):
+    rng = random.Random(17)
+
+    def prose(count: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(count))
+
+    passage = prose(120)
+    texts = [f"{prose(30)}\n {passage}\n{prose(20)}" for _ in range(4)]
+    texts += [prose(200), None, prose(90)]
+    docs = table(spark, texts)
+    # The last text comes three times: twice under one id, and once without any.
+    again = docs.where("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long"))
+    docs = docs.union(docs.where("doc_id = 6")).union(again)
+    cleaned = passages.without_repeats(docs, str(tmp_path / "paragraphs"))
+    assert cleaned.columns == docs.columns
+    found = defaultdict(list)
+    for row in cleaned.collect():
+        found[row.doc_id].append(row.text)
+    assert [found[i] for i in (0, 4, 5)] == [[texts[i]] for i in (0, 4, 5)]
+    for i in (1, 2, 3):
+        rest, own = found[i][0].split(), texts[i].split()
+        assert rest[:28] == own[:28] and rest[-18:] == own[-18:] and len(rest) < 50 + 30
+    assert sorted(len(t.split()) > 60 for t in found[6] + found[None]) == [False, False, True]
+
+
 def test_every_passage_of_fifty_words_is_found(spark, tmp_path):
     rng = random.Random(12)
 

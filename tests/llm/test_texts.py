@@ -142,6 +142,22 @@ def test_sequences_give_back_every_document(spark, tmp_path):
     assert real == start
 
 
+def test_word_ids_of_random_words_equal_the_library():
+    """Words of any letters, mostly with a full stop or comma behind them."""
+    path = jobs.tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        words = sequences.WordIds(file.read())
+    rng = random.Random(21)
+    letters = [chr(c) for c in range(0x21, 0x2100) if chr(c).isprintable()] + list("İıẞΣς'-") * 40
+    for _ in range(4000):
+        word = "".join(rng.choices(letters, k=rng.randint(1, 5))) + rng.choice([".", ",", "..", ".,", "", "x."])
+        text = f"{word} son"
+        ids = np.frombuffer(words.encode(text), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, text
+    assert words.encode("CUMHURİYETİ. son") != words.encode("CUMHURIYETI. son")
+
+
 def plain_repetition(text: str) -> tuple[int, int]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
