@@ -66,22 +66,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents, some repeatedly, so that sources have their target shares.
 
-    The rows come shard by shard in the mix's order. The last document of a source
-    may be cut where its target ends; n_chars then tells the new length.
+    The rows come shard by shard in the mix's order. Where a source's target ends inside a
+    document, that one is taken whole or left out, whichever is nearer to the target.
     """
     rows = named(docs).dropDuplicates(["id"])
-    placed = mixing.mix(rows, doc_id="id").where("words > 0")
-    taken = placed.select(F.col("doc_id").alias("id"), "size", "words", "shard", "turn")
+    placed = mixing.mix(rows, doc_id="id").where("words > 0 and 2 * words >= size")
+    taken = placed.select(F.col("doc_id").alias("id"), "shard", "turn")
     mixed = rows.select("id", "doc").join(taken, "id")
-    text = F.when(F.col("words") < F.col("size"), mixing.first_words("doc.text", "words"))
-    cut = F.coalesce(text, "doc.text")
-    columns = {"text": cut}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(text.isNull(), F.col("doc.n_chars")).otherwise(F.length(cut))
     in_order = mixed.repartition("shard").sortWithinPartitions("shard", "turn")
-    return in_order.select(
-        *[columns.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
-    )
+    return in_order.select("doc.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
