@@ -87,14 +87,18 @@ def parse_messages(records: DataFrame) -> DataFrame:
     apart from one that did not, for the quarantine.
 
     Spark's parser stops after the first value, so text behind an object would
-    pass. As an array's only item an object cannot have any. The fields come out
-    of a generator, which keeps later filters from repeating the parse.
+    pass. Here the object is the first item of an array, and its second and last
+    item holds the value's own hash: any text between them is an item more, an
+    error, or ends the array before the hash. The fields come out of a generator,
+    which keeps later filters from repeating the parse.
     """
-    listed = F.concat(F.lit("["), F.col("raw"), F.lit("]"))
+    mark = F.xxhash64("raw").cast("string")
+    listed = F.concat(F.lit("["), F.col("raw"), F.lit(f',{{"{PAYLOAD[0].name}":"'), mark, F.lit('"}]'))
     items = F.from_json(listed, T.ArrayType(PAYLOAD), STRICT_JSON)
     decoded = decode_payload(records).withColumn("items", items)
-    alone = F.when(F.size("items") == 1, F.col("items"))
-    parsed = F.coalesce((F.size("items") == 1) & F.get("items", F.lit(0)).isNotNull(), F.lit(False))
+    closed = (F.size("items") == 2) & (F.get("items", F.lit(1))[PAYLOAD[0].name] == mark)
+    alone = F.when(closed, F.slice("items", 1, 1))
+    parsed = F.coalesce(closed & F.get("items", F.lit(0)).isNotNull(), F.lit(False))
     return (
         decoded.select(
             "partition", "offset", "timestamp", "raw", parsed.alias("parsed"), F.inline_outer(alone)

@@ -31,7 +31,8 @@ def records(spark, values):
 def test_only_whole_json_objects_parse(spark):
     bad = [
         GOOD + " more", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ',"x":{}', GOOD[:-4], "{'user_id':'u'}",
-        '{"price":NaN}', "ping", "5", "null", "[]", "", None,
+        '{"price":NaN}', "ping", "5", "null", "[]", "", None, GOOD + "]", GOOD + "] x", GOOD + "][",
+        GOOD + ',{"event_time":"1"}]', "]", GOOD + '],"',
     ]
     rows = parse_messages(records(spark, [GOOD, f" {GOOD}\n", *bad])).orderBy("offset").collect()
     assert len(rows) == len(bad) + 2
