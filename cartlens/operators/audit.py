@@ -9,6 +9,7 @@ from cartlens.config import DEFAULT_WINDOW, MESSAGE_FIELDS, WindowSpec
 from cartlens.functions.money import price_float
 from cartlens.functions.time import parse_event_time, utc_day, window_end, window_start_of
 from cartlens.operators.lineage import cut_lineage
+from cartlens.operators.scoring import score_abandonment
 from cartlens.schemas import PAYLOAD
 
 
@@ -180,6 +181,32 @@ def late_events(
     return late_arrivals(parsed, window=window, chunks=chunks).drop("timestamp")
 
 
+def late_corrections(parsed: DataFrame, *, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """What a stream's scored export lacks or has wrong for its late events.
+
+    One row per scored cart to ``withdraw`` or to ``add``, with the cart's columns but for its
+    processing time. Only windows, users and sessions with a late event are scored again.
+    """
+    place = ["partition", "offset"]
+    late = cut_lineage(late_events(parsed, window=window).select(*place))
+    group = ["slot", "user_id", "user_session"]
+    slot = window_start_of("event_ts", window.size_seconds)
+    events = parsed.where(F.col("event_ts").isNotNull()).select(
+        *place, slot.alias("slot"), "event_ts", "event_type", "user_id", "user_session", "price_value"
+    )
+    # Nulls are values of their own here, and a struct equals one with the same nulls.
+    keyed = events.withColumn("group", F.struct(*group)).drop("slot")
+    touched = keyed.join(late, place, "left_semi").select("group").distinct()
+    again = cut_lineage(keyed.join(touched, "group", "left_semi"))
+    exported, true = (
+        score_abandonment(rows, window=window).drop("processed_at")
+        for rows in (again.join(late, place, "left_anti"), again)
+    )
+    changes = [("withdraw", exported.exceptAll(true)), ("add", true.exceptAll(exported))]
+    parts = [rows.select(F.lit(name).alias("change"), "*") for name, rows in changes]
+    return parts[0].union(parts[1])
+
+
 def message_account(parsed: DataFrame, late: DataFrame) -> DataFrame:
     """What became of the messages of each UTC day: unparsed, without a time, late or on time.
 

@@ -22,6 +22,16 @@ from cartlens.config import CART, DEFAULT_WINDOW, PURCHASE, VIEW, WindowSpec
 GROUP_KEYS = ("user_id", "user_session")
 
 
+def in_windows(
+    events: DataFrame, *, window: WindowSpec = DEFAULT_WINDOW, watermark: bool = False
+) -> DataFrame:
+    """Events with a time, each with its ``window``; with ``watermark``, one is declared for a stream."""
+    timed = events.where(F.col("event_ts").isNotNull())
+    if watermark:
+        timed = timed.withWatermark("event_ts", window.watermark)
+    return timed.withColumn("window", F.window("event_ts", window.size))
+
+
 def window_features(
     events: DataFrame,
     *,
@@ -39,17 +49,15 @@ def window_features(
     make their group exist. The cart value sums ``value_col`` over cart events,
     skipping nulls, while every other event adds 0, so it is null only when
     all events of the group are carts without a price. ``more`` adds aggregates
-    of the group's events by name.
+    of the group's events by name. Events that :func:`in_windows` has placed are taken as they are.
     """
     more = more or {}
-    timed = events.where(F.col("event_ts").isNotNull())
-    if watermark:
-        timed = timed.withWatermark("event_ts", window.watermark)
+    timed = events if "window" in events.columns else in_windows(events, window=window, watermark=watermark)
     kind = F.col("event_type")
     cart_value = F.when(kind == F.lit(CART), F.col(value_col).cast(value_type)).otherwise(
         F.lit(0).cast(value_type)
     )
-    grouped = timed.groupBy(F.window("event_ts", window.size).alias("window"), *GROUP_KEYS).agg(
+    grouped = timed.groupBy("window", *GROUP_KEYS).agg(
         F.count_if(kind == F.lit(CART)).alias("cart_count"),
         F.count_if(kind == F.lit(VIEW)).alias("view_count"),
         F.count_if(kind == F.lit(PURCHASE)).alias("purchase_count"),

@@ -7,11 +7,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.config import DEFAULT_RULES, PRODUCER_LIMIT, ScoreRules
-from cartlens.functions.money import price_float
+from cartlens.functions.money import price_cents, price_float
 from cartlens.functions.time import parse_event_time
-from cartlens.operators import audit, report, scoring, windows
+from cartlens.operators import audit, journeys, report, scoring, summaries, windows
 from cartlens.operators.ordering import first_by_key
-from cartlens.plans.tables import shop_events
+from cartlens.plans.tables import record_side_table, shop_events
 from cartlens.sources.event_log import encode_messages, message_body
 from cartlens.sources.sinks import publish_to_kafka, write_side_table
 from cartlens.sources.event_log import scan_event_log as _scan
@@ -60,9 +60,26 @@ def event_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.scored_report(score_event_log(spark, data_dir))
 
 
-def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines whose time is unusable, recorded instead of lost."""
-    return audit.quarantine_log_lines(shop_events(spark, data_dir))
+def quarantine_bad_log_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Lines whose time is unusable, written to ``table`` instead of lost."""
+    return record_side_table(audit.quarantine_log_lines(shop_events(spark, data_dir)), "bad-lines", table)
+
+
+def shopping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the products that shoppers see each day, how many reach the cart, and are bought?"""
+    return journeys.shopping_funnel(log_events(shop_events(spark, data_dir)))
+
+
+def price_since_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did a product's price change between a shopper's last view and the cart, and was it left there?"""
+    events = log_events(shop_events(spark, data_dir)).withColumn("price_cents", price_cents("price"))
+    return journeys.price_since_view(events)
+
+
+def active_shoppers(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Daily, weekly and four-weekly shoppers, from daily summaries written to ``table``."""
+    days = summaries.daily_shoppers(log_events(shop_events(spark, data_dir)))
+    return summaries.active_shoppers(record_side_table(days, "daily-shoppers", table))
 
 
 def publish_event_log(
@@ -88,10 +105,12 @@ def publish_full_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "active_shoppers",
     "detect_event_log",
     "event_log_report",
     "head_event_log",
     "log_events",
+    "price_since_view",
     "publish_event_log",
     "publish_full_event_log",
     "publish_round_trip",
@@ -99,5 +118,6 @@ __all__ = [
     "quarantine_bad_log_lines",
     "scan_event_log",
     "score_event_log",
+    "shopping_funnel",
     "write_side_table",
 ]

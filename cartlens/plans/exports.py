@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_REPORT, REPORT_NOW, ReportSpec
-from cartlens.operators import report
-from cartlens.plans.tables import export_files, sink_manifest
+from cartlens.operators import report, summaries
+from cartlens.plans.tables import export_files, record_side_table, sink_manifest
 from cartlens.sources import exports as ex
 from cartlens.sources.archive import archive_exports as add_to_archive
 from cartlens.sources.archive import read_archive
@@ -191,3 +191,9 @@ def archive_exports(spark: SparkSession, data_dir: str, archive: str | None = No
 def export_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's real delay per day, from the end of a cart's window to its export."""
     return report.export_delay_by_day(committed_exports(spark, data_dir))
+
+
+def cart_value_percentiles(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Typical and high cart values of the last 7 and 28 days, from daily summaries written to ``table``."""
+    days = summaries.daily_cart_values(committed_exports(spark, data_dir))
+    return summaries.cart_value_percentiles(record_side_table(days, "daily-cart-values", table))

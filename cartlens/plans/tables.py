@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.sources.event_log import read_event_log_table
 from cartlens.sources.exports import read_export_table
+from cartlens.sources.sinks import write_side_table
 from cartlens.sources.topic import read_topic_dump
+from cartlens.streaming.jobs import shared_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,3 +45,11 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export sink's commit log, one row per committed file."""
     return spark.read.parquet(table_path(data_dir, "sink_manifest"))
+
+
+def record_side_table(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``rows`` written as a table, to a new shared folder unless ``path`` is given, and read from it."""
+    spark = rows.sparkSession
+    target = path or f"{shared_folder(spark, name)}/{name}"
+    write_side_table(rows, target)
+    return spark.read.parquet(target)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cartlens.config import DEFAULT_RULES, ScoreRules
 from cartlens.functions.money import price_cents
 from cartlens.operators import audit, outcomes, report, scoring, windows
-from cartlens.plans.tables import topic_messages
+from cartlens.operators.lineage import cut_lineage
+from cartlens.plans.tables import record_side_table, topic_messages
 from cartlens.sources.sinks import write_side_table
 from cartlens.sources.topic import PARSED_COLUMNS
 from cartlens.sources.topic import parse_messages as _parse
@@ -85,9 +86,9 @@ def score_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.scored_report(score_abandonment(spark, data_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that can never count toward a window, with the reason."""
-    return audit.quarantine_messages(parsed_events(spark, data_dir))
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Messages that can never count toward a window, with the reason, written to ``table``."""
+    return record_side_table(audit.quarantine_messages(parsed_events(spark, data_dir)), "quarantined", table)
 
 
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +96,14 @@ def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.redeliveries(topic_messages(spark, data_dir))
 
 
-def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages a 10-minute watermark discards as late, judged in arrival order."""
-    return audit.late_events(parsed_events(spark, data_dir))
+def late_event_audit(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Messages a 10-minute watermark discards as late, in arrival order, written to ``table``."""
+    return record_side_table(audit.late_events(parsed_events(spark, data_dir)), "late", table)
+
+
+def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored carts to withdraw and to add for the events that came too late for the stream."""
+    return audit.late_corrections(parsed_events(spark, data_dir))
 
 
 def score_with_side_tables(
@@ -116,8 +122,9 @@ def score_with_side_tables(
     events = spark.read.parquet(f"{target}/events")
     write_side_table(scoring.score_abandonment(events), f"{target}/scored")
     write_side_table(audit.quarantine_messages(events), f"{target}/quarantined")
-    write_side_table(audit.late_arrivals(events), f"{target}/late")
-    return audit.message_account(events, spark.read.parquet(f"{target}/late"))
+    late = cut_lineage(audit.late_arrivals(events))
+    write_side_table(late.drop("timestamp"), f"{target}/late")
+    return audit.message_account(events, late)
 
 
 def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +146,7 @@ __all__ = [
     "abandoned_products",
     "detect_abandonment",
     "late_event_audit",
+    "late_event_corrections",
     "parse_messages",
     "parsed_events",
     "quarantine_bad_messages",

@@ -184,6 +184,16 @@ SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) FILTER (WHERE late = 0 AND NOT unusable) - count(*) FILTER (WHERE late = 1) AS on_time
 FROM fates GROUP BY day"""
 
+_EXPORTED = LATE_EVENTS_CTE + """, kept AS (
+  SELECT * FROM events e WHERE NOT EXISTS (SELECT 1 FROM late l WHERE l.partition = e.partition AND l."offset" = e."offset")
+)""" + window_features_cte("kept") + SCORED_SELECT
+
+# Carts that the stream scored otherwise than a backfill does, because of late events.
+LATE_CORRECTIONS_SQL = f"""
+SELECT 'withdraw' AS change, * FROM (({_EXPORTED}) EXCEPT ({SCORED_CARTS_SQL}))
+UNION ALL
+SELECT 'add' AS change, * FROM (({SCORED_CARTS_SQL}) EXCEPT ({_EXPORTED}))"""
+
 ABANDONED_PRODUCTS_SQL = PARSED_MESSAGES_CTE + window_features_cte() + """, carts AS (
   SELECT e.product_id, CAST(e.price_value AS DOUBLE) AS price, f.purchase_count = 0 AS abandoned
   FROM events e JOIN features f

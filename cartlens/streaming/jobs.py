@@ -69,6 +69,41 @@ def scorer(
     )
 
 
+def scorer_without_copies(
+    records: DataFrame,
+    *,
+    rules: ScoreRules = DEFAULT_RULES,
+    window: WindowSpec = DEFAULT_WINDOW,
+) -> DataFrame:
+    """The scorer with messages of equal bytes counted once, however often they were delivered.
+
+    A copy falls into the same window as its original, so a message's digest is kept until its
+    window closes and no longer.
+    """
+    digest = F.struct(F.sha2("raw", 256), F.length("raw")).alias("message")
+    placed = windows.in_windows(parse_messages(records), window=window, watermark=True).select(
+        "window", digest, *windows.GROUP_KEYS, "event_type", "price_value"
+    )
+    features = windows.window_features(placed.dropDuplicates(["window", "message"]))
+    return scoring.score_features(windows.filter_abandoned(features), rules=rules)
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Window features that a stopped scorer or detector still holds, read from its checkpoint.
+
+    The checkpoint is only read, so the job can resume from it. State holds a group's
+    aggregates in the order of the features.
+    """
+    kinds = "struct<cart_count:bigint,view_count:bigint,purchase_count:bigint,total_cart_value:double>"
+    held = spark.read.format("statestore").load(checkpoint)
+    return held.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        *[F.col(f"key.{name}") for name in windows.GROUP_KEYS],
+        F.col("value").cast(kinds).alias("features"),
+    ).select("window_start", "window_end", *windows.GROUP_KEYS, "features.*")
+
+
 def whale_alerts(
     records: DataFrame,
     *,
