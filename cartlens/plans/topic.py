@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartlens.config import DEFAULT_RULES, ScoreRules
 from cartlens.functions.money import price_cents
-from cartlens.operators import audit, outcomes, report, scoring, windows
+from cartlens.operators import audit, outcomes, propensity, report, scoring, windows
 from cartlens.operators.lineage import cut_lineage
 from cartlens.plans.tables import record_side_table, topic_messages
 from cartlens.sources.sinks import write_side_table
@@ -132,6 +132,11 @@ def abandoned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.abandoned_products(parsed_events(spark, data_dir))
 
 
+def learned_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is a purchase within a day of each abandoned cart, by what past carts led to?"""
+    return propensity.learned_propensity(propensity.described_carts(parsed_events(spark, data_dir)))
+
+
 def score_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the abandoned carts at each score did their user buy something after?"""
     return outcomes.score_conversion(outcomes.cart_outcomes(parsed_events(spark, data_dir)))
@@ -147,6 +152,7 @@ __all__ = [
     "detect_abandonment",
     "late_event_audit",
     "late_event_corrections",
+    "learned_propensity",
     "parse_messages",
     "parsed_events",
     "quarantine_bad_messages",

@@ -224,6 +224,18 @@ SELECT user_id, count(*) AS open_carts, coalesce(sum(total_cart_value), 0) AS op
 FROM ({_CART_OUTCOMES_SQL}) WHERE NOT converted GROUP BY user_id"""
 
 
+# Abandoned carts of named users, and whether a purchase followed within a day.
+FOLLOWED_WITHIN_A_DAY_SQL = f"""
+WITH e AS MATERIALIZED ({PARSED_MESSAGES_SQL}), latest AS (SELECT max(event_ts) AS t FROM e)
+SELECT s.window_start, s.user_id, s.user_session, s.propensity_score,
+       s.window_start + INTERVAL 5 MINUTE >= t - INTERVAL 7 DAY AS held_out,
+       CASE WHEN s.window_start + INTERVAL 1445 MINUTE <= t THEN EXISTS (
+         SELECT 1 FROM e WHERE e.event_type = 'purchase' AND e.user_id = s.user_id
+           AND e.event_ts >= s.window_start + INTERVAL 5 MINUTE AND e.event_ts < s.window_start + INTERVAL 1445 MINUTE
+       ) END AS bought
+FROM ({SCORED_CARTS_SQL}) s, latest WHERE s.user_id <> ''"""
+
+
 def price_cents_sql(col: str) -> str:
     """SQL for the exact-cents price rule applied to column ``col``."""
     return (

@@ -7,16 +7,28 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.operators import summaries, visits
-from cartlens.plans import event_log, event_log_sql, exports, exports_sql, streams, streams_sql, topic, topic_sql
+from cartlens.operators import propensity, summaries, visits
+from cartlens.plans import (
+    event_log,
+    event_log_sql,
+    exports,
+    exports_sql,
+    streams,
+    streams_sql,
+    tables,
+    topic,
+    topic_sql,
+)
 from cartlens.schemas import TOPIC_RECORD
 from cartlens.sources.topic import parse_messages, stream_topic_dump
 from cartlens.streaming import jobs
 from tests.compare import assert_same
+from tests.conftest import duck, scale_dir
 
 CASES = [
     (streams.score_visits_stream, streams_sql.SCORED_VISITS_SQL),
@@ -38,6 +50,36 @@ def test_job_matches_sql(spark, sf001, duck001, odd_dir, duck_odd, job, query, s
     assert_same(found, con, query, columns=[c for c in found.columns if c != "processed_at"])
 
 
+def log_loss(rows: list, chance) -> float:
+    return -sum(math.log(chance(r) if r.bought else 1 - chance(r)) for r in rows) / len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_learned_probabilities_beat_the_usual_share(spark, scale):
+    folder = scale_dir(scale)
+    found = topic.learned_propensity(spark, folder)
+    columns = [c for c in found.columns if c != "purchase_probability"]
+    assert_same(found, duck(folder), topic_sql.FOLLOWED_WITHIN_A_DAY_SQL, columns=columns)
+    rows = found.collect()
+    assert all(0 < r.purchase_probability < 1 for r in rows)
+    latest = parse_messages(tables.topic_messages(spark, folder)).agg(F.max("event_ts")).first()[0]
+    day, window = dt.timedelta(days=1), dt.timedelta(minutes=5)
+    learnt = [r for r in rows if r.window_start + window + day <= latest - 7 * day]
+    judged = [r for r in rows if r.held_out and r.bought is not None]
+    if min(len(learnt), len(judged)) >= 500:
+        share = sum(r.bought for r in learnt) / len(learnt)
+        assert log_loss(judged, lambda r: r.purchase_probability) < log_loss(judged, lambda r: share)
+    else:
+        assert scale != "sf0.1"
+
+
+def test_without_purchases_the_probability_is_a_smoothed_share(spark):
+    events = [(0, "cart", "a"), (60 * 24 * 20, "view", "a")]
+    carts = propensity.described_carts(parse_messages(messages(spark, events, 0)))
+    rows = propensity.learned_propensity(carts).collect()
+    assert [(r.bought, r.held_out, round(r.purchase_probability, 4)) for r in rows] == [(False, False, 0.3333)]
+
+
 def exact_spans(con, rows: str, value: str, days: int) -> dict:
     """Each day's values of the last ``days`` days, sorted."""
     found = con.sql(f"""WITH r AS ({rows}), days AS (SELECT DISTINCT day FROM r)
