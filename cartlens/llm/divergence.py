@@ -17,25 +17,24 @@ in a language that keeps none, is still compared. An empty table gives no rows.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import each_text
 from cartlens.llm.joins import join_values
 from cartlens.operators.lineage import cut_lineage
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: What each UTF-8 byte becomes: A-Z lower-case, other ASCII bytes but a-z a space. All bytes of
+#: a character beyond ASCII stay as they are, so that terms are what stands between spaces.
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 #: So many sources decide the order of the terms.
 ORDERED_BY = 8
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
 
 @dataclass(frozen=True)
@@ -50,23 +49,32 @@ class AuditRules:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, source, term, count, documents) of each batch. Each group also has a row without a term."""
+    """(lang, source, term, count, documents) of each batch. Each group also has a row with an empty term."""
     for batch in batches:
-        counts, documents = defaultdict(Counter), defaultdict(Counter)
-        groups = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-        for group, text in zip(groups, each_text(batch.column(2))):
-            terms = Counter(TERM.findall(text.translate(LOWER)))
-            counts[group].update(terms)
-            documents[group].update(dict.fromkeys([None, *terms], 1))
-        rows = [(*g, t, counts[g][t], n) for g, found in documents.items() for t, n in found.items()]
-        kinds = pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()
-        columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
-        if rows:
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count", "documents"])
+        langs, sources = (batch.column(i).dictionary_encode() for i in (0, 1))
+        group = langs.indices.to_numpy() * np.int64(len(sources.dictionary)) + sources.indices.to_numpy()
+        # The space in front splits off an empty term in every document.
+        texts = batch.column(2).fill_null("").cast(pa.binary()).to_pylist()
+        words = pc.ascii_split_whitespace(pa.array([b" " + t.translate(TERM_BYTES) for t in texts], pa.string()))
+        terms = words.flatten().dictionary_encode()
+        size = np.int64(max(len(terms.dictionary), 1))
+        held, times = np.unique(pc.list_parent_indices(words).to_numpy() * size + terms.indices, return_counts=True)
+        found, place = np.unique(group[held // size] * size + held % size, return_inverse=True)
+        lang, source = np.divmod(found // size, max(len(sources.dictionary), 1))
+        yield pa.RecordBatch.from_arrays(
+            [
+                langs.dictionary.take(pa.array(lang)),
+                sources.dictionary.take(pa.array(source)),
+                terms.dictionary.take(pa.array(found % size)),
+                pa.array(np.bincount(place, times, len(found)).astype(np.int64)),
+                pa.array(np.bincount(place, minlength=len(found))),
+            ],
+            ["lang", "source", "term", "count", "documents"],
+        )
 
 
 def term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, term, count, documents), with one row without a term for each group."""
+    """(lang, source, term, count, documents), with one row with an empty term for each group."""
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang, source)]
     counted = docs.select(*names, text).mapInArrow(
         _count_terms, "lang string, source string, term string, count long, documents long"
@@ -145,7 +153,7 @@ def _compare(rows: pa.Table) -> pa.Table:
 def kept_counts(counts: DataFrame, rules: AuditRules) -> DataFrame:
     """(lang, source, term, count, total) of the terms that enough documents of the language have."""
     kept = (
-        counts.where("term is not null")
+        counts.where("term != ''")
         .groupBy("lang", "term")
         .agg(F.sum("count").alias("total"), F.sum("documents").alias("documents"))
         .where(F.col("documents") >= rules.least_documents)
@@ -160,7 +168,7 @@ def group_sizes(counts: DataFrame, held: DataFrame) -> DataFrame:
         held.groupBy("lang", "term").agg(F.first("total").alias("total"))
         .groupBy("lang").agg(F.sum("total").alias("lang_words"), F.count(F.lit(1)).alias("vocabulary"))
     )
-    groups = counts.where("term is null").select("lang", "source")
+    groups = counts.where("term = ''").select("lang", "source")
     return groups.join(by_group, ["lang", "source"], "left").join(by_lang, "lang", "left").na.fill(0)
 
 
