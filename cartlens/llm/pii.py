@@ -40,7 +40,7 @@ LOOKALIKES = str.maketrans(
     "ABEKMHOPCTXaeopcyxijsdvABEZHIKMNOPTYXovi",
 )
 ZERO_WIDTH = "­​‌‍⁠﻿"
-FOREIGN = re.compile(f"[Ͱ-ԯ٠-٩۰-۹०-९！-～{ZERO_WIDTH}]")
+FOREIGN = re.compile(f"[Ͱ-ԯ٠-٩۰-۹०-९！-～Ⓐ-ⓩ𝐀-𝟿{ZERO_WIDTH}]")
 
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
@@ -153,8 +153,8 @@ def plain_character(c: str) -> str:
     """The ASCII character that ``c`` stands for: nothing for a zero-width one."""
     if c in ZERO_WIDTH:
         return ""
-    if "！" <= c <= "～":
-        return chr(ord(c) - 0xFEE0)
+    if c >= "Ⓐ":  # full-width characters, letters in circles and in mathematical styles
+        c = unicodedata.normalize("NFKC", c)
     if (digit := unicodedata.decimal(c, None)) is not None:
         return str(digit)
     return c.translate(LOOKALIKES)

@@ -54,6 +54,8 @@ def test_emails_and_addresses_match_plain_patterns():
         ("to ann dot lee at mail dot org now", "email", "ann dot lee at mail dot org"),
         ("to ann dot lee (at) mail dot org now", "email", "ann dot lee (at) mail dot org"),
         ("call ＋1 (234) 555-１２３４ x", "phone", "＋1 (234) 555-１２３４"),
+        ("𝒕𝒐 𝐚𝐧𝐧@𝐦𝐚𝐢𝐥.ⓞⓡⓖ 𝒏𝒐𝒘", "email", "𝐚𝐧𝐧@𝐦𝐚𝐢𝐥.ⓞⓡⓖ"),
+        ("call +𝟏𝟐𝟑 𝟒𝟓𝟔 𝟕𝟖𝟗 𝟎𝟏, x", "phone", "+𝟏𝟐𝟑 𝟒𝟓𝟔 𝟕𝟖𝟗 𝟎𝟏"),
     ],
 )
 def test_disguises_map_back_to_the_source(text, kind, found):
