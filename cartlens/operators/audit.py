@@ -122,8 +122,9 @@ def late_arrivals(
     Only minutes that can hold a late event are then looked at, and in them only
     messages that may be late or that raise the maximum. These are cut into
     ``chunks`` contiguous, evenly sized pieces, however many share one minute; a
-    prefix maximum over pieces and one within each piece settle them. The narrow
-    rows are written once before and after the cut, so that every step sees the same.
+    prefix maximum over pieces and one within each piece settle them. The narrow rows
+    are written once at first, so that messages are parsed once, and before and after
+    the cut, so that every step sees the same.
     """
     spark = parsed.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -134,7 +135,7 @@ def late_arrivals(
         return window_end(window_start_of(time, window.size_seconds), window.size_seconds)
 
     slot = F.floor(F.unix_seconds("timestamp") / ARRIVAL_SLOT)
-    timed = parsed.where(F.col("event_ts").isNotNull()).select(*order, "event_ts", slot.alias("slot"))
+    timed = cut_lineage(parsed.where(F.col("event_ts").isNotNull()).select(*order, "event_ts", slot.alias("slot")))
     earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         timed.groupBy("slot")

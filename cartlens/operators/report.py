@@ -157,17 +157,22 @@ def engagement_points(rows: DataFrame) -> DataFrame:
 def cart_value_histogram(rows: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins from the least to the greatest value; the greatest falls in the last.
 
-    The bounds are one global aggregate, read back as one scalar subquery;
-    binning and counting then run where the rows are, with a partial count
-    per bin before a shuffle of at most ``bins`` keys per partition.
+    Rows are first counted by value, so that they are read once: the bounds, one scalar
+    subquery, and the bins both come from these counts. The subquery uses the counts
+    too, as only the same shuffle serves both.
     """
-    values = rows.where(F.col(VALUE).isNotNull()).select(F.col(VALUE).cast("double").alias("v"))
-    bounds = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    values = (
+        rows.where(F.col(VALUE).isNotNull())
+        .groupBy(F.col(VALUE).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("held"))
+    )
+    value = F.when(F.col("held") > 0, F.col("v"))
+    bounds = values.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col("v") - lo) / width).cast("int") + F.lit(1)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)))
-    counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy(b.alias("bin")).agg(F.sum("held").alias("n"))
     bin_lo = F.when(hi == lo, lo).otherwise(lo + (F.col("bin") - F.lit(1)) * width)
     bin_hi = F.when(hi == lo, lo).otherwise(lo + F.col("bin") * width)
     return counts.select(
