@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from cartlens.llm.batches import each_text
 from cartlens.llm.components import connected_components
+from cartlens.llm.exact_dedup import bitmap, with_suspicion
 from cartlens.operators.lineage import cut_lineage
 
 SHINGLE = 5
@@ -204,14 +205,22 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), rows)
 
 
+def possibly_among(rows: DataFrame, contents: DataFrame) -> DataFrame:
+    """``rows`` less most of those whose ``content`` isn't in ``contents``, to shuffle fewer in a join.
+
+    A broadcast bitmap of fixed size decides. The more contents, the more other rows stay.
+    """
+    marked = bitmap(contents.select(F.col("content").alias("hash")))
+    return with_suspicion(rows.withColumn("hash", F.col("content")), marked).where("suspect").select(*rows.columns)
+
+
 def colliding(contents: DataFrame) -> DataFrame:
     """Pairs (a, b) of contents that share a band: each with the least one there.
 
     ``crowded`` tells whether the band holds further contents.
     """
-    keys = F.array(
-        *[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key")) for i in range(BANDS)]
-    )
+    # The band's number stands above its 32 bits.
+    keys = F.array(*[F.lit(i << 32) + F.col(f"band{i}") for i in range(BANDS)])
     rows = contents.select("content", F.explode(keys).alias("at"))
     band = W.partitionBy("at")
     met = rows.select(
@@ -282,10 +291,10 @@ def similar(docs: DataFrame, text: str, pairs: DataFrame, similarity: float) ->
     They are those of ``pairs``, and others that connect similar contents of crowded bands.
     """
     ends = F.explode(F.array("a", "b")).alias("content")
+    wanted = pairs.select(ends).distinct()
     sets = (
-        docs.select(F.explode(_shingles(text)).alias("p"))
-        .select("p.*")
-        .join(pairs.select(ends).distinct(), "content", "left_semi")
+        possibly_among(docs.select(F.explode(_shingles(text)).alias("p")).select("p.*"), wanted)
+        .join(wanted, "content", "left_semi")
         .dropDuplicates(["content"])
         .select("content", F.array_distinct("shingles").alias("shingles"))
     )
@@ -338,7 +347,9 @@ def shared_passages(
     known = contents.join(classes.toDF("content", "class"), "content", "left").where(
         "low < high or class is not null"
     )
-    known = known.withColumn("class", F.coalesce("class", "content"))
+    known = cut_lineage(
+        known.select("content", F.coalesce("class", "content").alias("class"), "first_id", "low", "high")
+    )
     # A class within one document is its own repetition, not a shared passage.
     firsts = (
         known.groupBy("class")
@@ -349,7 +360,7 @@ def shared_passages(
     runs = places.where("is_run = 1").groupBy("content").agg(
         F.min("doc_id").alias("first_id"), F.min("row").alias("low"), F.max("row").alias("high")
     )
-    shared = (
+    shared = cut_lineage(
         known.select("content", "class")
         .join(firsts, "class")
         .select("content", "first_id")
@@ -359,7 +370,8 @@ def shared_passages(
     order = W.partitionBy("row").orderBy("is_run", "start")
     apart = F.col("start") != F.coalesce(F.lag("end").over(order), F.lit(-1))
     begins = (apart | (F.col("is_run") == 1)).cast("int")
-    hits = places.select("doc_id", "row", "start", "end", "is_run", "content").join(shared, "content")
+    pieces = places.select("doc_id", "row", "start", "end", "is_run", "content")
+    hits = possibly_among(pieces, shared).join(shared, "content")
     runs = hits.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
     length = F.sum(F.col("end") - F.col("start")).over(W.partitionBy("row", "run"))
     long_enough = runs.withColumn("length", length).where(F.col("length") >= rules.least_words)
