@@ -210,7 +210,7 @@ def possibly_among(rows: DataFrame, contents: DataFrame) -> DataFrame:
 
     A broadcast bitmap of fixed size decides. The more contents, the more other rows stay.
     """
-    marked = bitmap(contents.select(F.col("content").alias("hash")))
+    marked = cut_lineage(bitmap(contents.select(F.col("content").alias("hash"))))  # ready before the broadcast waits for it
     return with_suspicion(rows.withColumn("hash", F.col("content")), marked).where("suspect").select(*rows.columns)
 
 
