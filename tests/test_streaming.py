@@ -13,9 +13,12 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cartlens.plans import streams, streams_sql
 from cartlens.schemas import ABANDONED
 from cartlens.sources.topic import stream_topic_dump
 from cartlens.streaming import jobs
+from tests.compare import assert_same
+from tests.conftest import duck
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -256,3 +259,17 @@ def test_sink_log_reads_only_committed_exports(spark, sf0001):
     orphans = [r.path for r in ex.orphan_export_files(files, manifest).collect()]
     assert [p.rsplit("/", 1)[-1] for p in orphans if p.endswith(".csv")] == ["part-99999-retry-c000.csv"]
     assert ex.scan_exports(files).count() > expected.count()
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, sf0001, tmp_path):
+    """A table may be a folder of part files instead of one file."""
+    for name in ("topic_messages", "export_files", "sink_manifest"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    con = duck(sf0001)
+    for job, query in (
+        (streams.detect_abandonment_stream, streams_sql.CLOSED_ABANDONED_CARTS_SQL),
+        (streams.open_windows_after_stop, streams_sql.OPEN_WINDOWS_SQL),
+        (streams.live_totals_stream, streams_sql.COMMITTED_TOTALS_SQL),
+    ):
+        assert con.sql(query).fetchall()
+        assert_same(job(spark, str(tmp_path)), con, query)
